@@ -27,8 +27,6 @@ from pyspark.sql import functions as F
 CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
 NUMBER_CHARS = "^[0-9.+eE-]+$"
 NUMBER_GRAMMAR = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A float as the coordinate parser reads it: decimal, exponent, inf, infinity or nan, any case.
-FLOAT_GRAMMAR = "(?i)^[+-]?(inf|infinity|nan|([0-9]+\\.?[0-9]*|\\.[0-9]+)(e[+-]?[0-9]+)?)$"
 RFC3339 = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
 NAIVE_DATETIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_ONLY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -44,10 +42,6 @@ def _utrim(c: Column) -> Column:
     return F.regexp_replace(c, _TRIM, "")
 
 
-def _is_float(c: Column) -> Column:
-    return F.coalesce(c.rlike(FLOAT_GRAMMAR), F.lit(False))
-
-
 def check_string(v: Column) -> Column:
     """Reject reason of a String value, or null."""
     return F.when(v.rlike(CONTROL_CHARS), F.lit("InvalidCharacters"))
@@ -85,85 +79,73 @@ def check_time(v: Column) -> tuple[Column, Column]:
     return F.when(reason.isNull(), ts), reason
 
 
-def _pair(parts: Column) -> tuple[Column, Column, Column]:
-    """(ok, x, y) for an array that must hold exactly two float texts."""
-    a, b = F.get(parts, 0), F.get(parts, 1)
-    ok = (F.size(parts) == 2) & _is_float(a) & _is_float(b)
-    return ok, a.try_cast("double"), b.try_cast("double")
+# Coordinate grammar inside the point forms below; (?iU) makes it case-insensitive and \s Unicode-aware.
+_FL = "[+-]?(?:inf(?:inity)?|nan|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:e[+-]?[0-9]+)?)"
+# The accepted point forms, each applied to the trimmed text, with the two coordinates captured.
+POINT_FORMS = (
+    f"(?iU)^({_FL})\\s*,\\s*({_FL})$",                  # x,y
+    f"(?iU)^\\(\\s*({_FL})\\s*,\\s*({_FL})\\s*\\)$",    # (x,y)
+    f"(?iU)^\\(\\s*({_FL})\\s+({_FL})\\s*\\)$",          # (x y)
+    f"(?iU)^({_FL})\\s+({_FL})$",                       # x y
+)
+# A key-value pair of a brace object: the key may be quoted, the value is a coordinate.
+_JSON_PAIR = "(?iU)(?:^|,)\\s*\"*{key}\"*\\s*:\\s*(" + _FL + ")\\s*(?=,|$)"
 
 
 def check_point(v: Column) -> tuple[Column, Column, Column]:
     """(x, y, reject reason) of a Point value."""
     t = _utrim(v)
-    comma = F.transform(F.split(t, ",", -1), _utrim)
-    c_ok, c_x, c_y = _pair(comma)
-
-    has_parens = t.startswith("(") & t.endswith(")") & (F.length(t) > 2)
-    inner = F.substring(t, F.lit(2), F.length(t) - 2)
-    p_comma = F.transform(F.split(inner, ",", -1), _utrim)
-    pc_ok, pc_x, pc_y = _pair(p_comma)
-    inner_t = _utrim(inner)
-    p_space = F.when(F.length(inner_t) == 0, F.array().cast("array<string>")).otherwise(F.split(inner_t, "(?U)\\s+", -1))
-    ps_ok, ps_x, ps_y = _pair(p_space)
-
-    space = F.when(F.length(t) == 0, F.array().cast("array<string>")).otherwise(F.split(t, "(?U)\\s+", -1))
-    s_ok, s_x, s_y = _pair(space)
-
-    is_obj = t.startswith("{") & t.endswith("}") & (F.length(t) >= 2)
-    body = F.substring(t, F.lit(2), F.length(t) - 2)
-    entries = F.transform(
-        F.split(body, ",", -1),
-        lambda p: F.struct(
-            F.regexp_replace(_utrim(F.substring_index(_utrim(p), ":", 1)), '^"+|"+$', "").alias("k"),
-            _utrim(F.substring(_utrim(p), F.instr(_utrim(p), ":") + 1, 1 << 30)).alias("v"),
-            (F.instr(_utrim(p), ":") > 0).alias("has_colon"),
-        ),
-    )
-    valid = F.filter(entries, lambda e: e["has_colon"] & _is_float(e["v"]))
-    xs = F.filter(valid, lambda e: e["k"] == "x")
-    ys = F.filter(valid, lambda e: e["k"] == "y")
-    j_ok = is_obj & (F.size(xs) > 0) & (F.size(ys) > 0)
-    j_x = F.element_at(xs, -1)["v"].try_cast("double")
-    j_y = F.element_at(ys, -1)["v"].try_cast("double")
-
-    ok_c = F.coalesce(c_ok, F.lit(False))
-    ok_pc = F.coalesce(has_parens & pc_ok, F.lit(False))
-    ok_ps = F.coalesce(has_parens & ps_ok, F.lit(False))
-    ok_s = F.coalesce(s_ok, F.lit(False))
-    ok_j = F.coalesce(j_ok, F.lit(False))
-    x = F.when(ok_c, c_x).when(ok_pc, pc_x).when(ok_ps, ps_x).when(ok_s, s_x).when(ok_j, j_x)
-    y = F.when(ok_c, c_y).when(ok_pc, pc_y).when(ok_ps, ps_y).when(ok_s, s_y).when(ok_j, j_y)
-    ok = ok_c | ok_pc | ok_ps | ok_s | ok_j
-    return F.when(ok, x), F.when(ok, y), F.when(~ok, F.lit("ParseFailure"))
-
-
-def typed_columns(data_type: Column, value: Column) -> dict[str, Column]:
-    """Typed columns and reject reason of ``value`` checked against ``data_type``.
-
-    ``data_type`` holds a type name or null (an undeclared property, rejected
-    as ``UnknownProperty``).  Returns a dict of Columns: number, boolean,
-    time_ts, point_x, point_y and reject_reason.
-    """
-    num, num_r = check_number(value)
-    boo, boo_r = check_boolean(value)
-    ts, ts_r = check_time(value)
-    px, py, pt_r = check_point(value)
-    str_r = check_string(value)
-    reason = (
+    x = y = None
+    for form in POINT_FORMS:
+        fx = F.regexp_extract(t, form, 1)
+        fy = F.regexp_extract(t, form, 2)
+        hit = t.rlike(form)
+        x = F.when(hit, fx) if x is None else x.when(hit, fx)
+        y = F.when(hit, fy) if y is None else y.when(hit, fy)
+    body = F.when(t.startswith("{") & t.endswith("}"), F.substring(t, F.lit(2), F.length(t) - 2))
+    jx = F.try_element_at(F.regexp_extract_all(body, F.lit(_JSON_PAIR.format(key="x")), 1), F.lit(-1))
+    jy = F.try_element_at(F.regexp_extract_all(body, F.lit(_JSON_PAIR.format(key="y")), 1), F.lit(-1))
+    x = x.otherwise(jx)
+    y = y.otherwise(jy)
+    ok = F.coalesce(x.isNotNull() & y.isNotNull() & (F.length(x) > 0) & (F.length(y) > 0), F.lit(False))
+    return F.when(ok, x.try_cast("double")), F.when(ok, y.try_cast("double")), F.when(~ok, F.lit("ParseFailure"))
+
+
+def reject_reason(data_type: Column, value: Column) -> Column:
+    """Reject reason of ``value`` checked against ``data_type`` (a type name, or null when the
+    property is not declared, giving ``UnknownProperty``); null when the value is accepted."""
+    return (
         F.when(data_type.isNull(), F.lit("UnknownProperty"))
         .when(value.isNull(), F.lit("EmptyInput"))
-        .when(data_type == "String", str_r)
-        .when(data_type == "Number", num_r)
-        .when(data_type == "Boolean", boo_r)
-        .when(data_type == "Time", ts_r)
-        .when(data_type == "Point", pt_r)
+        .when(data_type == "String", check_string(value))
+        .when(data_type == "Number", check_number(value)[1])
+        .when(data_type == "Boolean", check_boolean(value)[1])
+        .when(data_type == "Time", check_time(value)[1])
+        .when(data_type == "Point", check_point(value)[2])
     )
+
+
+def typed_values(data_type: Column, value: Column, reason: Column) -> dict[str, Column]:
+    """Typed columns of an accepted value (``reason`` null), each filled only for its type."""
     ok = reason.isNull()
+    px, py, _ = check_point(value)
     return {
-        "number": F.when(ok & (data_type == "Number"), num),
-        "boolean": F.when(ok & (data_type == "Boolean"), boo),
-        "time_ts": F.when(ok & (data_type == "Time"), ts),
+        "number": F.when(ok & (data_type == "Number"), value.try_cast("double")),
+        "boolean": F.when(ok & (data_type == "Boolean"), value == "1"),
+        "time_ts": F.when(ok & (data_type == "Time"), check_time(value)[0]),
         "point_x": F.when(ok & (data_type == "Point"), px),
         "point_y": F.when(ok & (data_type == "Point"), py),
-        "reject_reason": reason,
     }
+
+
+def typed_columns(data_type: Column, value: Column) -> dict[str, Column]:
+    """Typed columns and reject reason of ``value`` checked against ``data_type``, in one dict.
+
+    Convenient for small inputs; jobs compute ``reject_reason`` in one
+    projection and ``typed_values`` in the next, so the checks are not
+    repeated per output column.
+    """
+    reason = reject_reason(data_type, value)
+    out = typed_values(data_type, value, reason)
+    out["reject_reason"] = reason
+    return out

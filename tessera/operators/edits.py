@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ids import uuid_text
-from tessera.functions.validate import typed_columns
+from tessera.functions.validate import reject_reason, typed_values
 from tessera.schemas import DATA_TYPES, OP_KINDS
 
 _RELATION_REQUIRED = ("entity", "type", "from_entity", "to_entity")
@@ -184,15 +184,15 @@ def type_values(value_ops: DataFrame, properties: DataFrame) -> DataFrame:
     sets = value_ops.where(F.col("op") == "SET")
     j = sets.join(props, sets["property_id"] == props["p_id"], "left")
     declared = F.col("p_at") <= F.struct(F.col("block_number").alias("b"), F.col("log_index").alias("l"))
-    dtype = F.when(F.coalesce(declared, F.lit(False)), F.col("p_type"))
-    typed = typed_columns(dtype, F.col("value"))
-    return j.select(
+    checked = j.select(
         "block_number", "log_index", "block_time", "op_index", "value_index", "space_id", "entity_id", "property_id",
-        dtype.alias("data_type"), "value",
-        typed["number"].alias("number"), typed["boolean"].alias("boolean"), typed["time_ts"].alias("time_ts"),
-        typed["point_x"].alias("point_x"), typed["point_y"].alias("point_y"),
-        "language", "unit",
-        typed["reject_reason"].alias("reject_reason"),
+        F.when(F.coalesce(declared, F.lit(False)), F.col("p_type")).alias("data_type"), "value", "language", "unit",
+    ).withColumn("reject_reason", reject_reason(F.col("data_type"), F.col("value")))
+    typed = typed_values(F.col("data_type"), F.col("value"), F.col("reject_reason"))
+    return checked.select(
+        "block_number", "log_index", "block_time", "op_index", "value_index", "space_id", "entity_id", "property_id",
+        "data_type", "value", *[typed[c].alias(c) for c in ("number", "boolean", "time_ts", "point_x", "point_y")],
+        "language", "unit", "reject_reason",
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,33 +13,52 @@ from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 
-@dataclass
 class KnowledgeGraph:
-    """Graph tables derived from one edit log.  Nothing is computed until used."""
-
-    edits: DataFrame
-    ops: DataFrame
-    value_ops: DataFrame
-    properties: DataFrame
-    entities: DataFrame
-    typed_values: DataFrame
-    values: DataFrame
-    relation_changes: DataFrame
-    relations: DataFrame
+    """Graph tables derived from one edit log.
+
+    Each table is built on first access and then reused, so a job that needs
+    only the value table never builds the relation fold's expressions.
+    Nothing is computed by Spark until a result is used.
+    """
+
+    def __init__(self, edits: DataFrame):
+        self.edits = edits
+
+    @cached_property
+    def ops(self) -> DataFrame:
+        return E.explode_ops(self.edits)
+
+    @cached_property
+    def value_ops(self) -> DataFrame:
+        return E.explode_value_ops(self.ops)
+
+    @cached_property
+    def properties(self) -> DataFrame:
+        return E.build_properties(self.ops)
+
+    @cached_property
+    def entities(self) -> DataFrame:
+        return E.build_entities(self.ops)
+
+    @cached_property
+    def typed_values(self) -> DataFrame:
+        return E.type_values(self.value_ops, self.properties)
+
+    @cached_property
+    def values(self) -> DataFrame:
+        return E.build_values(E.value_events(self.typed_values, self.value_ops))
+
+    @cached_property
+    def relation_changes(self) -> DataFrame:
+        return R.squash_relation_ops(self.ops)
+
+    @cached_property
+    def relations(self) -> DataFrame:
+        return R.build_relations(self.relation_changes)
 
     @classmethod
     def from_edits(cls, edits: DataFrame) -> "KnowledgeGraph":
-        ops = E.explode_ops(edits)
-        value_ops = E.explode_value_ops(ops)
-        properties = E.build_properties(ops)
-        typed = E.type_values(value_ops, properties)
-        values = E.build_values(E.value_events(typed, value_ops))
-        changes = R.squash_relation_ops(ops)
-        return cls(
-            edits=edits, ops=ops, value_ops=value_ops, properties=properties,
-            entities=E.build_entities(ops), typed_values=typed, values=values,
-            relation_changes=changes, relations=R.build_relations(changes),
-        )
+        return cls(edits)
 
 
 def load_graph(spark: SparkSession, base: str) -> KnowledgeGraph:
