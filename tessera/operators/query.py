@@ -224,8 +224,9 @@ def order_by_property(values: DataFrame, properties: DataFrame, property_id: str
     numerically; other types sort by binary text.  Null, blank and Relation
     values are left out; an entity appears once per distinct value.
     """
-    prop = properties.where(F.col("id") == property_id).select(F.col("data_type").alias("p_type"))
-    rows = values.where(F.col("property_id") == property_id).join(space, "space_id", "left_semi").crossJoin(F.broadcast(prop))
+    # The property's type is one value, read as a scalar subquery (null when the property is not declared).
+    p_type = properties.where(F.col("id") == property_id).select(F.max("data_type")).scalar()
+    rows = values.where(F.col("property_id") == property_id).join(space, "space_id", "left_semi").withColumn("p_type", p_type)
     rows = rows.where(
         (F.col("p_type") != "Relation") & F.col("value").isNotNull() & (F.length(F.trim(F.col("value"))) > 0)
     ).select("entity_id", "value", F.when(F.col("p_type") == "Number", F.col("number")).alias("num")).distinct()
@@ -238,9 +239,9 @@ def order_by_property(values: DataFrame, properties: DataFrame, property_id: str
 def paginate(rows: DataFrame, order: list, offset: int, size: int) -> DataFrame:
     """One page (``offset``, ``size``) of ``rows`` by a total ``order``, with position and total count."""
     ranked = positional_rank(rows, order, name="position")
-    total = rows.agg(F.count(F.lit(1)).alias("total_count"))
+    total = rows.select(F.count(F.lit(1))).scalar()
     page = ranked.where((F.col("position") > offset) & (F.col("position") <= offset + size))
-    return page.crossJoin(F.broadcast(total))
+    return page.withColumn("total_count", total)
 
 
 def top_children(relations: DataFrame, n: int) -> DataFrame:

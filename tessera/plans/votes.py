@@ -143,8 +143,8 @@ def ingest_progress(spark: SparkSession, base: str) -> DataFrame:
         F.max("log_index").alias("last_log_index"),
         F.max_by("cursor", "log_index").alias("last_cursor"),
     )
-    newest = logs.agg(F.max("block_time").alias("newest"))
-    return blocks.crossJoin(F.broadcast(newest)).select(
+    newest = logs.select(F.max("block_time")).scalar()
+    return blocks.withColumn("newest", newest).select(
         "block_number", "block_time", "logs", "tracked_logs", "last_log_index", "last_cursor",
         (F.unix_seconds("newest") - F.unix_seconds("block_time")).alias("lag_seconds"),
     )
