@@ -169,6 +169,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.hash("text").alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
     runs = rows.mapInArrow(_read, f"{RUN_FIELDS}, length int, source long, source_at int")
     pieces = runs.repartition("key").sortWithinPartitions("key", "doc", "at").mapInArrow(_settle_sorted, PIECE_FIELDS)
+    pieces = pieces.repartition("doc", "tag")  # serves every step from here to the join with the documents
     # Pieces of one path were cut where the anchor changes: join those that run on in document and source alike.
     path = Window.partitionBy("doc", "tag", "source", F.col("at") - F.col("source_at")).orderBy("at")
     end = F.max(F.col("at") + F.col("length")).over(path.rowsBetween(Window.unboundedPreceding, -1))
