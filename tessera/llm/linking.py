@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,24 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def overlapping(a: np.ndarray, pair_a: np.ndarray, b: np.ndarray, pair_b: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """For n pairs of sets, given as hashes with the number of their pair: whether they share ``percent`` of their union."""
+
+    def distinct(hashes: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        own = np.sort((pair.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
+        return own[np.append(True, own[1:] != own[:-1])] if len(own) else own
+
+    out = np.zeros(n, dtype=bool)
+    for low in range(0, n, 1 << 10):
+        here_a, here_b = ((pair >= low) & (pair < low + (1 << 10)) for pair in (pair_a, pair_b))
+        both = np.sort(np.concatenate([distinct(a[here_a], pair_a[here_a] - low), distinct(b[here_b], pair_b[here_b] - low)]))
+        size = min(1 << 10, n - low)
+        shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(44)).astype(np.int64), minlength=size)
+        union = np.bincount((both >> np.uint64(44)).astype(np.int64), minlength=size) - shared
+        out[low : low + size] = (100 * shared >= percent * union) & (union > 0)
+    return out
+
+
 def _pair(a: str, b: str) -> list:
     return [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import link, stored
+from tessera.llm.linking import link, overlapping, stored
 from tessera.llm.tokens import mix, shingle_sets, slices
 
 KEPT = 64
@@ -64,14 +64,15 @@ def _listed(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _overlap(batches, percent: int):
+    def sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        own = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in column]
+        return np.concatenate([np.zeros(0, np.uint64), *own]), np.repeat(np.arange(len(own)), [len(x) for x in own])
+
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-            both = np.sort(np.concatenate([a, b]))
-            inner = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * inner >= percent * (len(both) - inner))
-        yield batch.select(["high", "low"]).filter(pa.array(keep, pa.bool_()))
+        for low in range(0, len(batch), 256):
+            part = batch.slice(low, 256)
+            similar = overlapping(*sets(part.column("set_a")), *sets(part.column("set_b")), len(part), percent)
+            yield part.select(["high", "low"]).filter(pa.array(similar))
 
 
 def group_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -7,12 +7,14 @@ the first in the order of documents and lines.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import link, stored
+from tessera.llm.linking import link, overlapping, stored
 from tessera.llm.near_documents import row_key
 from tessera.llm.tokens import _INVERSE, _RATIO, _byte_values, _powers, mix, slices, text_bytes
 
@@ -23,11 +25,21 @@ BANDS, BAND_ROWS = 12, 4
 LEAST_CHARACTERS = 20
 
 
-def line_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """(text, line number, hash, shingles) of all lines that are long enough; A-Z reads as a-z."""
+class Lines(NamedTuple):
+    """All lines that are long enough; line i owns ``shingles[first[i]:last[i]]``."""
+
+    text: np.ndarray
+    number: np.ndarray
+    hashes: np.ndarray
+    shingles: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def line_table(texts: pa.Array, with_shingles: bool = True) -> Lines:
+    """Lines of the texts; A-Z reads as a-z."""
     data, offsets = text_bytes(texts)
-    breaks = np.flatnonzero(data == 10)
-    begin = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
+    begin = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
     begin = begin[begin < len(data)]
     owner = np.searchsorted(offsets, begin, side="right") - 1
     end = np.append(begin[1:], len(data))
@@ -39,42 +51,70 @@ def line_table(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, lis
     low, high = np.searchsorted(characters, begin), np.searchsorted(characters, end)
     number = np.arange(len(begin)) - np.searchsorted(owner, owner)
     some = high - low >= LEAST_CHARACTERS
-    shingles = mix((total[characters[SHINGLE:]] - total[characters[:-SHINGLE]]) * inverse[characters[:-SHINGLE]])
-    lines = mix((total[end] - total[begin]) * inverse[begin])
-    return owner[some], number[some], lines[some].astype(np.int64), [shingles[a : b - SHINGLE + 1] for a, b in zip(low[some], high[some])]
+    shingles = np.zeros(0, np.uint64)
+    if with_shingles:
+        shingles = mix((total[characters[SHINGLE:]] - total[characters[:-SHINGLE]]) * inverse[characters[:-SHINGLE]])
+    lines = mix((total[end[some]] - total[begin[some]]) * inverse[begin[some]]).astype(np.int64)
+    return Lines(owner[some], number[some], lines, shingles, low[some], high[some] - SHINGLE + 1)
+
 
+def _runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All positions of the given runs, one run after another."""
+    size = last - first
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
 
-def band_keys(shingles: list[np.ndarray]) -> np.ndarray:
-    """Lines x BANDS keys; each joins BAND_ROWS minima, each under a hash function of its own."""
-    flat = (np.concatenate(shingles) >> np.uint64(32)).astype(np.uint32)
-    starts = np.cumsum([0] + [len(s) for s in shingles[:-1]])
+
+def band_keys(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Lines x BANDS keys; each joins BAND_ROWS minima, each under a hash function of its own (an odd factor)."""
     factors = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    keys = np.zeros((len(shingles), BANDS), dtype=np.uint64)
-    for k, factor in enumerate(factors):
-        hashed = flat * factor
-        hashed ^= hashed >> np.uint32(15)
-        hashed *= np.uint32(0x2C1B3C6D)
-        band = k // BAND_ROWS
-        keys[:, band] = keys[:, band] * np.uint64(_RATIO) + np.minimum.reduceat(hashed, starts) + np.uint64(band + 1)
-    return mix(keys).astype(np.int64)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    keys = np.zeros((len(first), BANDS), dtype=np.uint64)
+    ends, low = np.cumsum(last - first), 0
+    while low < len(first):  # blocks that fit the processor's cache
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + (1 << 16))))
+        flat, starts = short[_runs(first[low:high], last[low:high])], ends[low:high] - last[low:high] + first[low:high]
+        starts, hashed = starts - starts[0], np.empty(0, np.uint32)
+        for k, factor in enumerate(factors):
+            hashed = np.multiply(flat, factor, out=hashed if len(hashed) else None)
+            keys[low:high, k // BAND_ROWS] = keys[low:high, k // BAND_ROWS] * np.uint64(_RATIO) + np.minimum.reduceat(hashed, starts) + np.uint64(1)
+        low = high
+    return mix(keys + np.arange(BANDS, dtype=np.uint64) * np.uint64(_INVERSE)).astype(np.int64)
 
 
 def _bands(batches):
     for batch in batches:
         texts = batch.column("text")
         for low, high in slices(texts):
-            _, _, lines, shingles = line_table(texts.slice(low, high - low))
-            own, first = np.unique(lines, return_index=True)
+            lines = line_table(texts.slice(low, high - low))
+            own, at = np.unique(lines.hashes, return_index=True)
             if len(own):
-                keys = band_keys([shingles[i] for i in first])
+                keys = band_keys(lines.shingles, lines.first[at], lines.last[at])
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(own, BANDS))], ["key", "node"])
 
 
+def _shared(batches):
+    """From rows sorted by (key, node), the distinct ones whose key has two or more nodes."""
+    key, node, open_ = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in batches:
+        keys = np.concatenate([key, batch.column("key").to_numpy()])
+        nodes = np.concatenate([node, batch.column("node").to_numpy()])
+        same = keys[1:] == keys[:-1]
+        new = np.append(True, ~same | (nodes[1:] != nodes[:-1])) if len(keys) else np.zeros(0, bool)
+        keys, nodes = keys[new], nodes[new]
+        same = keys[1:] == keys[:-1]
+        found = np.append(same, False) | np.append(False, same) if len(keys) else np.zeros(0, bool)
+        last = bool(found[-1:].any()) or (open_ and len(keys) == 1)
+        if open_ and len(keys):  # the row carried over was already returned
+            found[0] = False
+        yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(nodes[found])], ["key", "node"])
+        key, node, open_ = keys[-1:], nodes[-1:], last
+
+
 def _places(batches):
     for batch in batches:
         texts = batch.column("text")
         for low, high in slices(texts):
-            text, number, lines, _ = line_table(texts.slice(low, high - low))
+            text, number, lines, *_ = line_table(texts.slice(low, high - low), with_shingles=False)
             rows = batch.column("row").slice(low, high - low), batch.column("doc_id").slice(low, high - low)
             yield pa.RecordBatch.from_arrays([*[r.take(pa.array(text)) for r in rows], pa.array(number.astype(np.int32)), pa.array(lines)], ["row", "doc_id", "line", "node"])
 
@@ -85,7 +125,7 @@ def _contents(batches):
         texts = batch.column("text")
         for low, high in slices(texts):
             part = texts.slice(low, high - low)
-            text, number, lines, _ = line_table(part)
+            text, number, lines, *_ = line_table(part, with_shingles=False)
             own, first = np.unique(lines, return_index=True)
             order = first[np.argsort(text[first], kind="stable")]
             content, last, split = [], -1, []
@@ -97,16 +137,13 @@ def _contents(batches):
 
 
 def _similar(batches, percent: int):
-    def shingles(column: pa.Array) -> list[np.ndarray]:
-        return [np.unique(s) for s in line_table(column)[3]]
+    def sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lines = line_table(column)
+        return lines.shingles[_runs(lines.first, lines.last)], np.repeat(lines.text, lines.last - lines.first)
 
     for batch in batches:
-        keep = []
-        for a, b in zip(shingles(batch.column("text_a")), shingles(batch.column("text_b"))):
-            both = np.sort(np.concatenate([a, b]))
-            inner = int((both[1:] == both[:-1]).sum())
-            keep.append(100 * inner >= percent * (len(both) - inner))
-        yield batch.select(["high", "low"]).filter(pa.array(keep, pa.bool_()))
+        similar = overlapping(*sets(batch.column("text_a")), *sets(batch.column("text_b")), len(batch), percent)
+        yield batch.select(["high", "low"]).filter(pa.array(similar))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -115,9 +152,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     "Earlier" means a smaller doc_id (null last), then a smaller line number.  Repeated rows count as one document.
     """
     keyed = documents.select(row_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bands = keyed.select("text").mapInArrow(_bands, "key long, node long").repartition("key")
-    common = bands.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("key")
-    shared = stored(bands.join(common, "key", "left_semi").distinct())
+    bands = keyed.select("text").mapInArrow(_bands, "key long, node long")
+    shared = stored(bands.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long"))
     keys = shared.join(shared.groupBy("node").agg(F.count("*").alias("weight")), "node")
     wanted = shared.select("node").distinct()
     contents = keyed.select("text").mapInArrow(_contents, "node long, content string").join(wanted, "node", "left_semi")
