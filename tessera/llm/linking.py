@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
@@ -64,22 +64,22 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.union(root.select("high", F.col("least").alias("low"))).distinct())
 
 
-def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callable[[str, str], Column]) -> DataFrame:
     """(node, component) for nodes that share a key and pass ``check``, directly or through others.
 
-    ``keys`` holds distinct (key, node) with a ``weight``; the heaviest node of a key leads it.  ``check`` keeps the
-    similar ones of (high, low) pairs.  After the leaders' links, two nodes under one key are compared whenever they
-    are still in different components, so the result is the same as if every pair under every key had been compared.
+    ``keys`` holds distinct (key, node) with a ``weight`` and what ``close`` reads; the heaviest node of a key leads it.
+    ``close`` is a cheap condition on two rows that similar nodes meet, and ``check`` keeps the similar ones of (high,
+    low) pairs.  After the leaders' links, two nodes under one key are compared whenever they are still in different
+    components, so the result is the same as if every pair under every key had been compared.
     """
-    leaders = keys.groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
-    stars = stored(keys.join(leaders, "key").where("node != leader").select(*_pair("node", "leader")).distinct())
-    first = stored(check(stars))
+    leaders = keys.groupBy("key").agg(F.max_by(F.struct(*[c for c in keys.columns if c != "key"]), F.struct("weight", "node")).alias("b"))
+    led = keys.alias("a").join(leaders.select("key", "b.*").alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & close("a", "b"))
+    first = stored(check(led.select(*_pair("a.node", "b.node")).distinct()))
     groups = components(first)
-    named = stored(keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")))
+    named = stored(keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
     parts = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     apart = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     open_keys = named.join(apart.select("key", "main"), "key")
-    outside = open_keys.where("component != main").select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    pairs = open_keys.join(outside, "key").where("component != other_component").select(*_pair("node", "other")).distinct()
-    rest = check(pairs.join(stars, ["high", "low"], "left_anti"))
-    return components(first.union(rest))
+    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & close("a", "b")
+    pairs = open_keys.alias("a").join(open_keys.where("component != main").alias("b"), differ).select(*_pair("a.node", "b.node")).distinct()
+    return components(first.union(check(pairs)))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.linking import link, overlapping, stored
@@ -21,6 +21,10 @@ from tessera.llm.tokens import _INVERSE, _RATIO, _byte_values, _powers, mix, sli
 SHINGLE = 8
 #: 12 bands of 4 hashes find a pair of 80 percent overlap with a chance of 99.8 percent, one of 90 percent always.
 BANDS, BAND_ROWS = 12, 4
+#: Two lines differ in half of the outline bits that stand for unshared minima: 26 of 256 at 80 percent overlap, and
+#: more than 45 in one of 10,000 such pairs.
+OUTLINE_BITS, OUTLINE_LIMIT = 256, 45
+OUTLINE = tuple(f"outline_{k}" for k in range(OUTLINE_BITS // 64))
 #: Shorter lines (headings, brackets, "Yes.") are left alone.
 LEAST_CHARACTERS = 20
 
@@ -64,23 +68,41 @@ def _runs(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
 
 
-def band_keys(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Lines x BANDS keys; each joins BAND_ROWS minima, each under a hash function of its own (an odd factor)."""
-    factors = (mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+def minima(shingles: np.ndarray, first: np.ndarray, last: np.ndarray, functions: int) -> np.ndarray:
+    """Lines x functions: the smallest shingle hash of each line under each hash function (an odd factor)."""
+    factors = (mix(np.arange(1, functions + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(first), BANDS), dtype=np.uint64)
+    out = np.empty((functions, len(first)), dtype=np.uint32)
     ends, low = np.cumsum(last - first), 0
     while low < len(first):  # blocks that fit the processor's cache
         high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + (1 << 16))))
         flat, starts = short[_runs(first[low:high], last[low:high])], ends[low:high] - last[low:high] + first[low:high]
-        starts, hashed = starts - starts[0], np.empty(0, np.uint32)
+        hashed = np.empty_like(flat)
         for k, factor in enumerate(factors):
-            hashed = np.multiply(flat, factor, out=hashed if len(hashed) else None)
-            keys[low:high, k // BAND_ROWS] = keys[low:high, k // BAND_ROWS] * np.uint64(_RATIO) + np.minimum.reduceat(hashed, starts) + np.uint64(1)
+            np.minimum.reduceat(np.multiply(flat, factor, out=hashed), starts - starts[0], out=out[k, low:high])
         low = high
+    return out.T
+
+
+def band_keys(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Lines x BANDS keys; each joins BAND_ROWS minima."""
+    rows = minima(shingles, first, last, BANDS * BAND_ROWS).reshape(len(first), BANDS, BAND_ROWS)
+    keys = np.zeros((len(first), BANDS), dtype=np.uint64)
+    for k in range(BAND_ROWS):
+        keys = keys * np.uint64(_RATIO) + rows[:, :, k] + np.uint64(1)
     return mix(keys + np.arange(BANDS, dtype=np.uint64) * np.uint64(_INVERSE)).astype(np.int64)
 
 
+def _outlines(batches):
+    """Add ``outline``: one bit of each of OUTLINE_BITS minima, as longs."""
+    for batch in batches:
+        lines = line_table(batch.column("content"))
+        found = minima(lines.shingles, lines.first, lines.last, OUTLINE_BITS)
+        bits = np.ascontiguousarray(np.packbits((found * np.uint32(0x9E3779B1)) >> np.uint32(31) == 1, axis=1)).view(np.int64)
+        columns = [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(bits.shape[1])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["node", "content", *OUTLINE])
+
+
 def _bands(batches):
     for batch in batches:
         texts = batch.column("text")
@@ -154,17 +176,21 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     keyed = documents.select(row_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     bands = keyed.select("text").mapInArrow(_bands, "key long, node long")
     shared = stored(bands.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long"))
-    keys = shared.join(shared.groupBy("node").agg(F.count("*").alias("weight")), "node")
     wanted = shared.select("node").distinct()
     contents = keyed.select("text").mapInArrow(_contents, "node long, content string").join(wanted, "node", "left_semi")
-    contents = stored(contents.groupBy("node").agg(F.first("content").alias("content")))
+    contents = contents.groupBy("node").agg(F.first("content").alias("content"))
+    contents = stored(contents.mapInArrow(_outlines, f"node long, content string, {', '.join(f'{c} long' for c in OUTLINE)}"))
+    keys = shared.join(shared.groupBy("node").agg(F.count("*").alias("weight")), "node").join(contents.drop("content"), "node")
+
+    def close(a: str, b: str) -> Column:
+        return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE) <= OUTLINE_LIMIT
 
     def check(pairs: DataFrame) -> DataFrame:
         side = lambda name, end: contents.select(F.col("content").alias(name), F.col("node").alias(end))
         return pairs.join(side("text_a", "high"), "high").join(side("text_b", "low"), "low").mapInArrow(lambda b: _similar(b, percent), "high long, low long")
 
-    groups = link(keys, check)
-    places = keyed.mapInArrow(_places, "row long, doc_id long, line int, node long")
+    groups = link(keys, check, close)
+    places = stored(keyed.mapInArrow(_places, "row long, doc_id long, line int, node long"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line")
     firsts = places.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(groups, "node", "left")
     firsts = firsts.withColumn("component", F.coalesce("component", "node"))
@@ -193,5 +219,5 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         return pa.array(out, pa.string())
 
     joined = documents.withColumn("_row", row_key()).join(removed, "_row", "left")
-    counted = joined.withColumns({"n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0))})
+    counted = joined.withColumns({"n_lines": F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0))})
     return counted.withColumn("text", without("text", "_removed")).drop("_row", "_removed")
