@@ -76,10 +76,13 @@ def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callab
     led = keys.alias("a").join(leaders.select("key", "b.*").alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & close("a", "b"))
     first = stored(check(led.select(*_pair("a.node", "b.node")).distinct()))
     groups = components(first)
-    named = stored(keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    listed = keys.groupBy("node").agg(F.collect_list("key").alias("own_keys"))
+    named = stored(keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(listed, "node"))
     parts = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     apart = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     open_keys = named.join(apart.select("key", "main"), "key")
-    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & close("a", "b")
+    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+    # A pair is looked at under the first of the keys it shares, not under each of them.
+    differ = differ & (F.array_min(F.array_intersect("a.own_keys", "b.own_keys")) == F.col("a.key")) & close("a", "b")
     pairs = open_keys.alias("a").join(open_keys.where("component != main").alias("b"), differ).select(*_pair("a.node", "b.node")).distinct()
     return components(first.union(check(pairs)))
