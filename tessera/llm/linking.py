@@ -22,6 +22,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_prefix(df: DataFrame, wish: str) -> str:
+    """A prefix for helper columns that no column of ``df`` has."""
+    while any(c.lower().startswith(wish) for c in df.columns):
+        wish = "_" + wish
+    return wish
+
+
 def overlapping(a: np.ndarray, pair_a: np.ndarray, b: np.ndarray, pair_b: np.ndarray, n: int, percent: int) -> np.ndarray:
     """For n pairs of sets, given as hashes with the number of their pair: whether they share ``percent`` of their union."""
 

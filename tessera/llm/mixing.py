@@ -75,7 +75,8 @@ def mix(
     ``levels`` names the tree's levels from the top, each with the column that says where a document belongs; null is
     a node of its own, "unknown".  A leaf never exceeds its budget and falls short by less than one document.
     Documents without words cost nothing and come along with every full pass.  Repeated rows share one position and
-    are taken or left together.  An input column named ``epoch`` is replaced.
+    are taken or left together.  An input column named ``epoch`` is replaced; names that start
+    with ``_mix_`` are reserved.
     """
     names = [f"_mix_{k}" for k in range(len(levels))]
     keyed = documents.withColumns(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import link, overlapping, stored
+from tessera.llm.linking import free_prefix, link, overlapping, stored
 from tessera.llm.tokens import mix, shingle_sets, slices
 
 KEPT = 64
@@ -123,6 +123,6 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, but one row for each group of near-duplicates and repeated rows."""
-    groups = group_documents(documents, size, percent).where("stays").select(F.col("row").alias("_row")).distinct()
-    keyed = documents.withColumn("_row", row_key())
-    return keyed.join(groups, "_row").dropDuplicates(["_row"]).drop("_row")
+    own = free_prefix(documents, "_row")
+    groups = group_documents(documents, size, percent).where("stays").select(F.col("row").alias(own)).distinct()
+    return documents.withColumn(own, row_key()).join(groups, own).dropDuplicates([own]).drop(own)

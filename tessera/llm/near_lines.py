@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import link, overlapping, stored
+from tessera.llm.linking import free_prefix, link, overlapping, stored
 from tessera.llm.near_documents import row_key
 from tessera.llm.tokens import _INVERSE, _RATIO, _byte_values, _powers, mix, slices, text_bytes
 
@@ -205,19 +205,21 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     Lines under LEAST_CHARACTERS characters and empty lines stay.  A null text stays null.  A document may end up
     empty; it is still returned.  Input columns named like the added ones are replaced.
     """
-    removed = repeated_lines(documents, percent).groupBy("row").agg(F.collect_list("line").alias("_removed")).withColumnRenamed("row", "_row")
+    own = free_prefix(documents, "_row")
+    gone = f"{own}_removed"
+    removed = repeated_lines(documents, percent).groupBy("row").agg(F.collect_list("line").alias(gone)).withColumnRenamed("row", own)
 
     @F.arrow_udf("string")
     def without(texts: pa.Array, lines: pa.Array) -> pa.Array:
         out = []
         for text, drop in zip(texts, lines):
             if drop.is_valid and text.is_valid:
-                gone = set(drop.as_py())
-                out.append("\n".join(line for k, line in enumerate(text.as_py().split("\n")) if k not in gone))
+                numbers = set(drop.as_py())
+                out.append("\n".join(line for k, line in enumerate(text.as_py().split("\n")) if k not in numbers))
             else:
                 out.append(text.as_py())
         return pa.array(out, pa.string())
 
-    joined = documents.withColumn("_row", row_key()).join(removed, "_row", "left")
-    counted = joined.withColumns({"n_lines": F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0))})
-    return counted.withColumn("text", without("text", "_removed")).drop("_row", "_removed")
+    joined = documents.withColumn(own, row_key()).join(removed, own, "left")
+    counted = joined.withColumns({"n_lines": F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)), "n_removed": F.coalesce(F.size(gone), F.lit(0))})
+    return counted.withColumn("text", without("text", gone)).drop(own, gone)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.linking import free_prefix
 from tessera.llm.tokens import _RATIO, grams, mix, slices, whole_runs, words
 
 WINDOW, ANCHOR = 13, 4
@@ -186,8 +187,10 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     Adds ``kept_text`` (the kept words, joined by single spaces), ``n_words`` and ``n_removed``; input columns of these
     names are replaced.  Null and empty texts keep nothing and lose nothing.
     """
-    spans = repeated_passages(documents).groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    spans = spans.withColumnsRenamed({"doc_id": "_doc", "tag": "_tag"})
+    spans = repeated_passages(documents).groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    own = free_prefix(documents, "_cut")
+    doc, tag, found_spans = f"{own}_doc", f"{own}_tag", f"{own}_spans"
+    spans = spans.toDF(doc, tag, found_spans)
 
     @F.arrow_udf("struct<kept string, n_words bigint, n_removed bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -204,5 +207,5 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
             n_removed.append(n_words[-1] - len(own))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], ["kept", "n_words", "n_removed"])
 
-    joined = documents.join(spans, (F.col("doc_id") == F.col("_doc")) & (F.hash("text") == F.col("_tag")), "left").withColumn("_cut", cut("text", "_spans"))
-    return joined.withColumns({"kept_text": F.col("_cut.kept"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")}).drop("_doc", "_tag", "_spans", "_cut")
+    joined = documents.join(spans, (F.col("doc_id") == F.col(doc)) & (F.hash("text") == F.col(tag)), "left").withColumn(own, cut("text", found_spans))
+    return joined.withColumns({"kept_text": F.col(f"{own}.kept"), "n_words": F.col(f"{own}.n_words"), "n_removed": F.col(f"{own}.n_removed")}).drop(doc, tag, found_spans, own)
