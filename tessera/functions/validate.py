@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 # Control characters (Unicode category Cc) other than tab, newline and carriage return.
 CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
-NUMBER_CHARS = "^[0-9.+eE-]+$"
-NUMBER_GRAMMAR = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-RFC3339 = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
-NAIVE_DATETIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_ONLY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-EPOCH_SECONDS = "^[+-]?[0-9]{1,19}$"
+NUMBER_CHARS = "\\A[0-9.+eE-]+\\z"
+NUMBER_GRAMMAR = "\\A[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
+RFC3339 = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\\z"
+NAIVE_DATETIME = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+DATE_ONLY = "\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"
+EPOCH_SECONDS = "\\A[+-]?[0-9]{1,19}\\z"
 # Range of epoch seconds that map to a calendar date (years -262143 to 262142).
 EPOCH_MIN = -8334601228800
 EPOCH_MAX = 8210266876799

@@ -39,8 +39,8 @@ def explode_ops(edits: DataFrame) -> DataFrame:
     for name in _RELATION_REQUIRED:
         bad_required = bad_required | (is_create & ~F.coalesce(F.length(op[name]) == 16, F.lit(False)))
     reason = (
-        F.when(~F.coalesce(op["kind"].isin(*OP_KINDS), F.lit(False)), F.lit("UnknownKind"))
-        .when(F.coalesce(bad_required, F.lit(True)), F.lit("InvalidId"))
+        F.when(F.coalesce(bad_required, F.lit(True)), F.lit("InvalidId"))
+        .when(~F.coalesce(op["kind"].isin(*OP_KINDS), F.lit(False)), F.lit("UnknownKind"))
     )
     return ops.select(
         "block_number", "log_index", "block_time", "op_index", "space_id",
