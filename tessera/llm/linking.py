@@ -71,16 +71,17 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.union(root.select("high", F.col("least").alias("low"))).distinct())
 
 
-def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callable[[str, str], Column]) -> DataFrame:
+def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callable[[str, str], tuple[Column, Column]]) -> DataFrame:
     """(node, component) for nodes that share a key and pass ``check``, directly or through others.
 
     ``keys`` holds distinct (key, node) with a ``weight`` and what ``close`` reads; the heaviest node of a key leads it.
-    ``close`` is a cheap condition on two rows that similar nodes meet, and ``check`` keeps the similar ones of (high,
-    low) pairs.  After the leaders' links, two nodes under one key are compared whenever they are still in different
+    ``close`` gives two conditions on a pair of rows that similar nodes meet, the quicker one first, and ``check`` keeps
+    the similar ones of (high, low) pairs.  After the leaders' links, two nodes under one key are compared whenever they are still in different
     components, so the result is the same as if every pair under every key had been compared.
     """
+    quick, slow = close("a", "b")
     leaders = keys.groupBy("key").agg(F.max_by(F.struct(*[c for c in keys.columns if c != "key"]), F.struct("weight", "node")).alias("b"))
-    led = keys.alias("a").join(leaders.select("key", "b.*").alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & close("a", "b"))
+    led = keys.alias("a").join(leaders.select("key", "b.*").alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & quick & slow)
     first = stored(check(led.select(*_pair("a.node", "b.node")).distinct()))
     groups = components(first)
     listed = keys.groupBy("node").agg(F.collect_list("key").alias("own_keys"))
@@ -88,8 +89,8 @@ def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callab
     parts = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     apart = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     open_keys = named.join(apart.select("key", "main"), "key")
-    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & quick
     # A pair is looked at under the first of the keys it shares, not under each of them.
-    differ = differ & (F.array_min(F.array_intersect("a.own_keys", "b.own_keys")) == F.col("a.key")) & close("a", "b")
+    differ = differ & (F.array_min(F.array_intersect("a.own_keys", "b.own_keys")) == F.col("a.key")) & slow
     pairs = open_keys.alias("a").join(open_keys.where("component != main").alias("b"), differ).select(*_pair("a.node", "b.node")).distinct()
     return components(first.union(check(pairs)))

@@ -98,18 +98,20 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     texts = documents.select(row_key().alias("row"), "text").join(wanted, "row", "left_semi")
     sets = stored(texts.select("text").mapInArrow(fill, "node long, set binary").groupBy("node").agg(F.first("set").alias("set")))
 
-    def close(a: str, b: str) -> Column:
-        """The pair's union sketch shares enough values: four standard errors below the limit."""
+    def close(a: str, b: str) -> tuple[Column, Column]:
+        """The sets' sizes allow the overlap, and the pair's union sketch comes within four standard errors of it."""
+        sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
         mine, other = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
         union = F.slice(F.array_sort(F.array_union(mine, other)), 1, KEPT)
-        return F.size(F.array_intersect(F.array_intersect(mine, other), union)) >= F.size(union) * (percent / 100 - 0.2)
+        shared = F.size(F.array_intersect(F.array_intersect(mine, other), union))
+        return F.least(*sizes) * 100 >= F.greatest(*sizes) * percent, shared >= F.size(union) * (percent / 100 - 0.2)
 
     def check(pairs: DataFrame) -> DataFrame:
         side = lambda name, end: sets.select(F.col("node").alias(end), F.col("set").alias(name))
         full = pairs.join(side("set_a", "high"), "high").join(side("set_b", "low"), "low")
         return full.mapInArrow(lambda batches: _overlap(batches, percent), "high long, low long")
 
-    groups = link(keys.join(nodes.select("node", "sketch"), "node"), check, close)
+    groups = link(keys.join(nodes.select("node", "n_shingles", "sketch"), "node"), check, close)
     labelled = filled.select("row", "doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first_row")
     names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), first)

@@ -182,8 +182,8 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     contents = stored(contents.mapInArrow(_outlines, f"node long, content string, {', '.join(f'{c} long' for c in OUTLINE)}"))
     keys = shared.join(shared.groupBy("node").agg(F.count("*").alias("weight")), "node").join(contents.drop("content"), "node")
 
-    def close(a: str, b: str) -> Column:
-        return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE) <= OUTLINE_LIMIT
+    def close(a: str, b: str) -> tuple[Column, Column]:
+        return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE) <= OUTLINE_LIMIT, F.lit(True)
 
     def check(pairs: DataFrame) -> DataFrame:
         side = lambda name, end: contents.select(F.col("content").alias(name), F.col("node").alias(end))
