@@ -9,11 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
+OUTLINE_BITS = 512
+#: Joins compare these columns, as plain longs are much quicker to read there than an array.
+OUTLINE = [f"outline_{k}" for k in range(OUTLINE_BITS // 64)]
+
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared work folder and read back: cuts the lineage and survives lost executors."""
@@ -29,17 +34,43 @@ def free_prefix(df: DataFrame, wish: str) -> str:
     return wish
 
 
-def overlapping(a: np.ndarray, pair_a: np.ndarray, b: np.ndarray, pair_b: np.ndarray, n: int, percent: int) -> np.ndarray:
-    """For n pairs of sets, given as hashes with the number of their pair: whether they share ``percent`` of their union."""
+def distinct_values(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Each owner's distinct hashes, sorted: 20 bits for the owner (fewer than 2^20), then 44 bits of the hash."""
+    own = np.sort((owner.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
+    return own[np.append(True, own[1:] != own[:-1])] if len(own) else own
+
+
+def outlines(values: np.ndarray, n: int) -> pa.Array:
+    """For each of n owners of ``distinct_values``: OUTLINE_BITS bits, as longs.
+
+    Every value belongs to one bit, and a bit is set when an odd number of the owner's values belong to it.
+    """
+    counts = np.bincount((values >> np.uint64(44)).astype(np.int64) * OUTLINE_BITS + (values % np.uint64(OUTLINE_BITS)).astype(np.int64), minlength=n * OUTLINE_BITS)
+    bits = np.packbits((counts & 1).astype(bool)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * (OUTLINE_BITS // 64)), pa.array(bits))
+
 
-    def distinct(hashes: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        own = np.sort((pair.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
-        return own[np.append(True, own[1:] != own[:-1])] if len(own) else own
+def spread_outline(df: DataFrame) -> DataFrame:
+    """``df`` with the OUTLINE columns in place of ``outline``."""
+    return df.withColumns({c: F.get("outline", F.lit(k)) for k, c in enumerate(OUTLINE)}).drop("outline")
 
+
+def may_overlap(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, each with ``size`` and the OUTLINE columns, can share ``percent`` of their union.
+
+    Outlines differ in no more bits than the sets differ in values, so no similar pair is lost.
+    """
+    differing = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE)
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (differing * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+
+
+def overlapping(a: np.ndarray, pair_a: np.ndarray, b: np.ndarray, pair_b: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """For n pairs of sets, given as hashes with the number of their pair: whether they share ``percent`` of their union."""
     out = np.zeros(n, dtype=bool)
     for low in range(0, n, 1 << 10):
         here_a, here_b = ((pair >= low) & (pair < low + (1 << 10)) for pair in (pair_a, pair_b))
-        both = np.sort(np.concatenate([distinct(a[here_a], pair_a[here_a] - low), distinct(b[here_b], pair_b[here_b] - low)]))
+        both = np.sort(np.concatenate([distinct_values(a[here_a], pair_a[here_a] - low), distinct_values(b[here_b], pair_b[here_b] - low)]))
         size = min(1 << 10, n - low)
         shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(44)).astype(np.int64), minlength=size)
         union = np.bincount((both >> np.uint64(44)).astype(np.int64), minlength=size) - shared
@@ -71,17 +102,18 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.union(root.select("high", F.col("least").alias("low"))).distinct())
 
 
-def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callable[[str, str], tuple[Column, Column]]) -> DataFrame:
+def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """(node, component) for nodes that share a key and pass ``check``, directly or through others.
 
-    ``keys`` holds distinct (key, node) with a ``weight`` and what ``close`` reads; the heaviest node of a key leads it.
-    ``close`` gives two conditions on a pair of rows that similar nodes meet, the quicker one first, and ``check`` keeps
-    the similar ones of (high, low) pairs.  After the leaders' links, two nodes under one key are compared whenever they are still in different
-    components, so the result is the same as if every pair under every key had been compared.
+    ``keys`` holds distinct (key, node) with a ``weight``, the set's ``size`` and its OUTLINE columns; the heaviest node
+    of a key leads it.  ``check`` keeps the (high, low) pairs whose sets share ``percent`` of their union.  After the
+    leaders' links, two nodes under one key are compared whenever they are still in different components, so the result
+    is the same as if every pair under every key had been compared.  The joins carry no arrays but the keys' list: Spark
+    would read them for every pair.
     """
-    quick, slow = close("a", "b")
+    near = may_overlap("a", "b", percent)
     leaders = keys.groupBy("key").agg(F.max_by(F.struct(*[c for c in keys.columns if c != "key"]), F.struct("weight", "node")).alias("b"))
-    led = keys.alias("a").join(leaders.select("key", "b.*").alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & quick & slow)
+    led = keys.alias("a").join(leaders.select("key", "b.*").alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node")) & near)
     first = stored(check(led.select(*_pair("a.node", "b.node")).distinct()))
     groups = components(first)
     listed = keys.groupBy("node").agg(F.collect_list("key").alias("own_keys"))
@@ -89,8 +121,8 @@ def link(keys: DataFrame, check: Callable[[DataFrame], DataFrame], close: Callab
     parts = named.groupBy("key", "component").agg(F.count("*").alias("n"))
     apart = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
     open_keys = named.join(apart.select("key", "main"), "key")
-    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & quick
+    differ = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & near
     # A pair is looked at under the first of the keys it shares, not under each of them.
-    differ = differ & (F.array_min(F.array_intersect("a.own_keys", "b.own_keys")) == F.col("a.key")) & slow
+    differ = differ & (F.array_min(F.array_intersect("a.own_keys", "b.own_keys")) == F.col("a.key"))
     pairs = open_keys.alias("a").join(open_keys.where("component != main").alias("b"), differ).select(*_pair("a.node", "b.node")).distinct()
     return components(first.union(check(pairs)))

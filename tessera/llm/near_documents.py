@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import free_prefix, link, overlapping, stored
+from tessera.llm.linking import distinct_values, free_prefix, link, outlines, overlapping, spread_outline, stored
 from tessera.llm.tokens import mix, shingle_sets, slices
 
 KEPT = 64
@@ -35,17 +35,21 @@ def _sets(texts: pa.Array, size: int):
 
 
 def sketches(documents: DataFrame, size: int) -> DataFrame:
-    """(row, doc_id, node, n_shingles, sketch) for each document row."""
+    """(row, doc_id, node, n_shingles, sketch, outline) for each document row."""
+    longs = pa.list_(pa.int64())
+
+    def outline(own: np.ndarray) -> np.ndarray:
+        return outlines(distinct_values(own, np.zeros(len(own), np.int64)), 1).values.to_numpy()
 
     def sketch(batches):
         for batch in batches:
-            found = [(node, len(own), (own[:KEPT] >> np.uint64(1)).astype(np.int64)) for node, own in _sets(batch.column("text"), size)]
-            columns = list(zip(*found)) or [[], [], []]
-            arrays = [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *arrays], ["row", "doc_id", "node", "n_shingles", "sketch"])
+            found = [(node, len(own), (own[:KEPT] >> np.uint64(1)).astype(np.int64), outline(own)) for node, own in _sets(batch.column("text"), size)]
+            columns = zip(*found) if found else [[]] * 4
+            arrays = [pa.array(values, kind) for values, kind in zip(columns, [pa.int64(), pa.int64(), longs, longs])]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *arrays], ["row", "doc_id", "node", "n_shingles", "sketch", "outline"])
 
     rows = documents.select(row_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(sketch, "row long, doc_id long, node long, n_shingles long, sketch array<long>")
+    return rows.mapInArrow(sketch, "row long, doc_id long, node long, n_shingles long, sketch array<long>, outline array<long>")
 
 
 def _listed(nodes: DataFrame, percent: int) -> DataFrame:
@@ -85,7 +89,7 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     rows = stored(sketches(documents, size))
     filled = rows.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+    nodes = stored(filled.groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("outline").alias("outline")))
     keys = _listed(nodes, percent)
     keys = stored(keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key", "left_semi"))
 
@@ -98,25 +102,23 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     texts = documents.select(row_key().alias("row"), "text").join(wanted, "row", "left_semi")
     sets = stored(texts.select("text").mapInArrow(fill, "node long, set binary").groupBy("node").agg(F.first("set").alias("set")))
 
-    def close(a: str, b: str) -> tuple[Column, Column]:
-        """The sets' sizes allow the overlap, and the pair's union sketch comes within four standard errors of it."""
-        sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-        mine, other = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
-        union = F.slice(F.array_sort(F.array_union(mine, other)), 1, KEPT)
-        shared = F.size(F.array_intersect(F.array_intersect(mine, other), union))
-        return F.least(*sizes) * 100 >= F.greatest(*sizes) * percent, shared >= F.size(union) * (percent / 100 - 0.2)
-
     def check(pairs: DataFrame) -> DataFrame:
-        side = lambda name, end: sets.select(F.col("node").alias(end), F.col("set").alias(name))
-        full = pairs.join(side("set_a", "high"), "high").join(side("set_b", "low"), "low")
+        """Pairs whose union sketch comes within four standard errors of the overlap, and whose full sets have it."""
+        side = lambda table, column, name, end: table.select(F.col("node").alias(end), F.col(column).alias(name))
+        sketched = pairs.join(side(nodes, "sketch", "mine", "high"), "high").join(side(nodes, "sketch", "other", "low"), "low")
+        union = F.slice(F.array_sort(F.array_union("mine", "other")), 1, KEPT)
+        shared = F.size(F.array_intersect(F.array_intersect("mine", "other"), union))
+        likely = sketched.where(shared >= F.size(union) * (percent / 100 - 0.2)).select("high", "low")
+        full = likely.join(side(sets, "set", "set_a", "high"), "high").join(side(sets, "set", "set_b", "low"), "low")
         return full.mapInArrow(lambda batches: _overlap(batches, percent), "high long, low long")
 
-    groups = link(keys.join(nodes.select("node", "n_shingles", "sketch"), "node"), check, close)
+    sized = spread_outline(nodes.select("node", F.col("n_shingles").alias("size"), "outline"))
+    groups = link(keys.join(sized, "node"), check, percent)
     labelled = filled.select("row", "doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first_row")
     names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), first)
     names = labelled.select("node", "component").distinct().join(names, "component").drop("component")
-    named = rows.drop("sketch").join(names, "node", "left")
+    named = rows.drop("sketch", "outline").join(names, "node", "left")
     own = F.col("n_shingles") == 0
     named = named.withColumn("component_id", F.when(own, F.col("doc_id")).otherwise(F.col("component_id")))
     kept, stays = F.col("doc_id").eqNullSafe(F.col("component_id")), own | (F.col("row") == F.col("first_row"))

@@ -11,20 +11,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import free_prefix, link, overlapping, stored
+from tessera.llm.linking import distinct_values, free_prefix, link, outlines, overlapping, spread_outline, stored
 from tessera.llm.near_documents import row_key
 from tessera.llm.tokens import _INVERSE, _RATIO, _byte_values, _powers, mix, slices, text_bytes
 
 SHINGLE = 8
 #: 12 bands of 4 hashes find a pair of 80 percent overlap with a chance of 99.8 percent, one of 90 percent always.
 BANDS, BAND_ROWS = 12, 4
-#: Two lines differ in half of the outline bits that stand for unshared minima: 26 of 256 at 80 percent overlap, and
-#: more than 45 in one of 10,000 such pairs.
-OUTLINE_BITS, OUTLINE_LIMIT = 256, 45
-OUTLINE = tuple(f"outline_{k}" for k in range(OUTLINE_BITS // 64))
 #: Shorter lines (headings, brackets, "Yes.") are left alone.
 LEAST_CHARACTERS = 20
 
@@ -94,13 +90,12 @@ def band_keys(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
 
 
 def _outlines(batches):
-    """Add ``outline``: one bit of each of OUTLINE_BITS minima, as longs."""
+    """Add ``size``, the number of distinct shingles, and their ``outline``."""
     for batch in batches:
         lines = line_table(batch.column("content"))
-        found = minima(lines.shingles, lines.first, lines.last, OUTLINE_BITS)
-        bits = np.ascontiguousarray(np.packbits((found * np.uint32(0x9E3779B1)) >> np.uint32(31) == 1, axis=1)).view(np.int64)
-        columns = [pa.array(np.ascontiguousarray(bits[:, k])) for k in range(bits.shape[1])]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["node", "content", *OUTLINE])
+        values = distinct_values(lines.shingles[_runs(lines.first, lines.last)], np.repeat(lines.text, lines.last - lines.first))
+        size = np.bincount((values >> np.uint64(44)).astype(np.int64), minlength=len(batch))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), outlines(values, len(batch))], ["node", "content", "size", "outline"])
 
 
 def _bands(batches):
@@ -179,17 +174,14 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     wanted = shared.select("node").distinct()
     contents = keyed.select("text").mapInArrow(_contents, "node long, content string").join(wanted, "node", "left_semi")
     contents = contents.groupBy("node").agg(F.first("content").alias("content"))
-    contents = stored(contents.mapInArrow(_outlines, f"node long, content string, {', '.join(f'{c} long' for c in OUTLINE)}"))
-    keys = shared.join(shared.groupBy("node").agg(F.count("*").alias("weight")), "node").join(contents.drop("content"), "node")
-
-    def close(a: str, b: str) -> tuple[Column, Column]:
-        return sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in OUTLINE) <= OUTLINE_LIMIT, F.lit(True)
+    contents = stored(contents.mapInArrow(_outlines, "node long, content string, size long, outline array<long>"))
+    keys = shared.join(shared.groupBy("node").agg(F.count("*").alias("weight")), "node").join(spread_outline(contents.drop("content")), "node")
 
     def check(pairs: DataFrame) -> DataFrame:
         side = lambda name, end: contents.select(F.col("content").alias(name), F.col("node").alias(end))
         return pairs.join(side("text_a", "high"), "high").join(side("text_b", "low"), "low").mapInArrow(lambda b: _similar(b, percent), "high long, low long")
 
-    groups = link(keys, check, close)
+    groups = link(keys, check, percent)
     places = stored(keyed.mapInArrow(_places, "row long, doc_id long, line int, node long"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "line")
     firsts = places.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n")).join(groups, "node", "left")
