@@ -126,7 +126,7 @@ def address_array_arg(data: Column, i: int) -> Column:
     ok = n.isNotNull() & (offset + F.lit(32) + n * F.lit(32) <= size)
     first = offset + F.lit(33)
     return F.when(ok, F.transform(
-        F.sequence(F.lit(0).cast("long"), n - F.lit(1)),
+        F.slice(F.sequence(F.lit(0).cast("long"), n), 1, n.cast("int")),  # a sequence up to n - 1 would count down for none
         lambda k: _address_at(data, (first + k * F.lit(32)).cast("int")),
     ))
 

@@ -43,14 +43,16 @@ def test_membership_and_space_events(spark):
         (1, 1, PLUGIN, [topic("MemberAdded(address,address)")], addr(DAO) + addr(ALICE)),  # landed twice
         (2, 0, PLUGIN, [topic("EditorRemoved(address,address)")], addr(DAO)),  # head too short
         (2, 1, PLUGIN, [topic("EditorsAdded(address,address[])")], addr(DAO) + word(64) + word(9)),  # length past the end
+        (2, 2, PLUGIN, [topic("EditorsAdded(address,address[])")], addr(DAO) + word(64) + word(0)),  # no editors
         (3, 0, PLUGIN, [topic("Transfer(address,address,uint256)")], addr(DAO) + addr(BOB)),  # other event
     ]
     got = {(r.block_number, r.log_index): r for r in C.extract_membership_events(logs(spark, rows)).collect()}
-    assert set(got) == {(1, 0), (1, 1), (2, 0), (2, 1)}
+    assert set(got) == {(1, 0), (1, 1), (2, 0), (2, 1), (2, 2)}
     assert got[(1, 0)].addresses == [ALICE, BOB] and got[(1, 0)].kind == "initial_editors_added"
     assert got[(1, 1)].addresses == [ALICE] and got[(1, 1)].dao_address == DAO and got[(1, 1)].plugin_address == PLUGIN
     assert got[(2, 0)].reject_reason == "MalformedLog" and got[(2, 0)].addresses is None
     assert got[(2, 1)].reject_reason == "MalformedLog"
+    assert got[(2, 2)].addresses == [] and got[(2, 2)].reject_reason is None
 
     space = [
         (5, 0, PLUGIN, [topic("GeoGovernancePluginsCreated(address,address,address)")], addr(DAO) + addr(ALICE) + addr(BOB)),
