@@ -2,8 +2,9 @@
 
 The corpus is read as a de Bruijn graph whose edges are the 13-word windows.  Every window belongs to its anchor, the
 4-word run in it with the smallest hash; neighbouring windows mostly share one, so they travel together as one row that
-holds the anchor's hash (64 bits) and a hash of each window (32 bits).  Spark brings equal anchors together, where each window finds its
-source: the first place that has it, by document and position.  As long as a document's windows and their sources run on
+holds the anchor's hash and a hash of each window, 64 bits each: very many windows can share an anchor, so their own
+hashes have to tell them apart.  Spark brings equal anchors together, where each window finds its source: the first place
+that has it, by document and position.  As long as a document's windows and their sources run on
 side by side, the path does not branch and is compacted into one passage with the coordinates of its source.
 
 Tasks settle repeats among their own documents first, so even a passage that every document holds arrives only once from
@@ -71,7 +72,7 @@ def read_runs(doc: np.ndarray, tag: np.ndarray, texts: pa.Array) -> Runs:
     at, anchor = start[begin], anchor[begin]
     text = np.searchsorted(found.first, at, side="right") - 1
     first = np.concatenate([[0], np.cumsum(size)])
-    codes = (grams(found.hashes, WINDOW)[start] >> np.uint64(32)).astype(np.uint32)
+    codes = grams(found.hashes, WINDOW)[start]
     return Runs(anchors[anchor].astype(np.int64), doc[text], tag[text], (at - found.first[text]).astype(np.int32), first, codes)
 
 
@@ -87,10 +88,10 @@ def settle(runs: Runs) -> tuple[Pieces, np.ndarray, np.ndarray]:
     count = np.diff(own.first)
     run = np.repeat(np.arange(len(shared)), count)
     step = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-    window = mix(own.key[run].astype(np.uint64) * np.uint64(_RATIO) + own.codes)
-    order = np.argsort(window, kind="stable")
+    order = np.argsort(own.codes, kind="stable")
+    window, key = own.codes[order], own.key[run[order]]
     group = np.ones(len(order), dtype=bool)
-    group[1:] = window[order[1:]] != window[order[:-1]]
+    group[1:] = (window[1:] != window[:-1]) | (key[1:] != key[:-1])
     source = np.empty(len(order), dtype=np.int64)
     source[order] = order[np.flatnonzero(group)][np.cumsum(group) - 1]
     repeated = own.doc[run[source]] < own.doc[run]
@@ -108,7 +109,7 @@ def _batch(runs: Runs, pieces: Pieces) -> pa.RecordBatch:
     """Runs and pieces as rows of one table; pieces get a key of their own, so that they spread over all tasks."""
     n, p = len(runs.key), len(pieces.doc)
     spread = mix(pieces.doc.astype(np.uint64) + pieces.at.astype(np.uint64) * np.uint64(_RATIO)).astype(np.int64)
-    codes = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((4 * runs.first).astype(np.int32)), pa.py_buffer(runs.codes)])
+    codes = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((8 * runs.first).astype(np.int32)), pa.py_buffer(runs.codes)])
     both = lambda a, b: pa.array(np.concatenate([a, b]))
     none = lambda kind: pa.nulls(n, kind)
     return pa.RecordBatch.from_arrays(
@@ -136,7 +137,7 @@ def _read(batches):
 def _flat(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = codes.cast(pa.large_binary()).buffers()
     first = np.frombuffer(offsets, np.int64)[codes.offset : codes.offset + len(codes) + 1]
-    return (first - first[0]) // 4, np.frombuffer(data, np.uint32)[first[0] // 4 : first[-1] // 4]
+    return (first - first[0]) // 8, np.frombuffer(data, np.uint64)[first[0] // 8 : first[-1] // 8]
 
 
 def _settle_sorted(batches):
