@@ -61,8 +61,11 @@ def _listed(nodes: DataFrame, percent: int) -> DataFrame:
     # Values that no other document has come first in the order of rarity; only the number of them matters.
     kept = F.least("n_shingles", F.lit(KEPT))
     rank = kept - F.count("*").over(own) + F.row_number().over(own.orderBy("uses", "key"))
-    # A whole set needs no sketch: two sets that overlap enough differ in less than this part.
-    limit = F.when(F.col("n_shingles") < KEPT, F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1).otherwise(KEPT - SHARED + 1)
+    # A whole set needs no sketch: a similar set lacks no more than ``lacking`` of its values.  If the other set is too
+    # large to show all of its values, it has up to ``more`` others, which can take the place of shared ones in its sketch.
+    size = F.col("n_shingles")
+    lacking, more = F.floor(size * (100 - percent) / 100), F.floor(size * (100 - percent) / percent)
+    limit = F.when(size < KEPT, F.greatest(lacking, size + more - KEPT) + 1).otherwise(KEPT - SHARED + 1)
     ranked = shared.withColumn("weight", F.sum(F.log("uses")).over(own)).withColumn("rank", rank).where(F.col("rank") <= limit)
     return ranked.select("key", "node", "weight")
 
@@ -103,12 +106,12 @@ def group_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     sets = stored(texts.select("text").mapInArrow(fill, "node long, set binary").groupBy("node").agg(F.first("set").alias("set")))
 
     def check(pairs: DataFrame) -> DataFrame:
-        """Pairs whose union sketch comes within four standard errors of the overlap, and whose full sets have it."""
+        """Pairs whose full sets overlap enough; those whose union sketch is eight standard errors below are not read."""
         side = lambda table, column, name, end: table.select(F.col("node").alias(end), F.col(column).alias(name))
         sketched = pairs.join(side(nodes, "sketch", "mine", "high"), "high").join(side(nodes, "sketch", "other", "low"), "low")
         union = F.slice(F.array_sort(F.array_union("mine", "other")), 1, KEPT)
         shared = F.size(F.array_intersect(F.array_intersect("mine", "other"), union))
-        likely = sketched.where(shared >= F.size(union) * (percent / 100 - 0.2)).select("high", "low")
+        likely = sketched.where(shared >= F.size(union) * (percent / 100 - 0.4)).select("high", "low")
         full = likely.join(side(sets, "set", "set_a", "high"), "high").join(side(sets, "set", "set_b", "low"), "low")
         return full.mapInArrow(lambda batches: _overlap(batches, percent), "high long, low long")
 
