@@ -1,13 +1,15 @@
 """Quality classifier: nearest-neighbour voting among labelled documents in a latent-semantic space.
 
-Each text becomes a bag of writing-style terms: pairs of neighbouring character kinds, and how often a word repeats the
-word before it.  A truncated singular value decomposition of the labelled bags gives the latent space.  Every document
+Each text becomes a bag of its words, hashed to a fixed number of terms, and of writing-style terms: pairs of neighbouring
+character kinds, and how often a word repeats the word before it.  Words tell what a text says, style how it is written;
+both have the same share in the bag, whatever their number.  A truncated singular value decomposition of the labelled bags gives the latent space.  Every document
 is compared with every labelled vector by exact cosine, in blocks, and its nearest neighbours vote on the label with
 their similarity as weight.  Only the labelled sample (bounded by ``per_label``) travels to the driver and back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import PUNCTUATION, slices, text_bytes, words
+from tessera.llm.tokens import PUNCTUATION, WHITESPACE, mix, slices, text_bytes, words
 
 #: Character kinds: small letter (any byte above ASCII counts as one), capital, digit, line end, other space, and each
 #: punctuation mark on its own.
 KINDS = 5 + len(PUNCTUATION)
-TERMS = KINDS * KINDS + 2
+STYLE_TERMS = KINDS * KINDS + 2
+WORD_TERMS = 2048
+TERMS = STYLE_TERMS + WORD_TERMS
+#: Texts whose bags are held at once.
+BLOCK = 512
 
 
 class Model(NamedTuple):
@@ -44,13 +50,13 @@ def style_terms(texts: pa.Array) -> np.ndarray:
     """Term counts, one row for each text (all zero for null and for texts of less than two bytes)."""
     data, offsets = text_bytes(texts)
     n = len(texts)
-    counts = np.zeros((n, TERMS), dtype=np.float32)
+    counts = np.zeros((n, STYLE_TERMS), dtype=np.float32)
     if len(data) > 1:
         kinds = _kinds()[data]
-        owner = np.repeat(np.arange(n, dtype=np.int64) * TERMS, np.diff(offsets))
+        owner = np.repeat(np.arange(n, dtype=np.int64) * STYLE_TERMS, np.diff(offsets))
         inner = owner[1:] == owner[:-1]
         pairs = (owner[1:] + kinds[:-1] * KINDS + kinds[1:])[inner]
-        counts += np.bincount(pairs, minlength=n * TERMS).reshape(n, TERMS)
+        counts += np.bincount(pairs, minlength=n * STYLE_TERMS).reshape(n, STYLE_TERMS)
     found = words(texts)
     owner = np.repeat(np.arange(n), np.diff(found.first))
     again = (found.hashes[1:] == found.hashes[:-1]) & (owner[1:] == owner[:-1])
@@ -59,9 +65,32 @@ def style_terms(texts: pa.Array) -> np.ndarray:
     return counts
 
 
+def word_terms(texts: pa.Array) -> np.ndarray:
+    """Counts of hashed words without case and punctuation, one row for each text.
+
+    Characters of three or more bytes also count one by one, as many of their scripts put no spaces between words.
+    """
+    found = words(texts, WHITESPACE + PUNCTUATION, lower=True)
+    data, offsets = text_bytes(texts)
+    at = np.flatnonzero(data >= 0xE0)
+    characters = mix((data[at].astype(np.uint64) << np.uint64(16)) | (data[at + 1].astype(np.uint64) << np.uint64(8)) | data[at + 2])
+    owner = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(found.first)), np.searchsorted(offsets, at, side="right") - 1])
+    term = (np.concatenate([found.hashes, characters]) % np.uint64(WORD_TERMS)).astype(np.int64)
+    return np.bincount(owner * WORD_TERMS + term, minlength=len(texts) * WORD_TERMS).reshape(-1, WORD_TERMS).astype(np.float32)
+
+
+def _bags(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(low, high, term counts) for row ranges that cover the texts."""
+    for start, end in slices(texts):
+        for low in range(start, end, BLOCK):
+            part = texts.slice(low, min(BLOCK, end - low))
+            yield low, low + len(part), np.hstack([style_terms(part), word_terms(part)])
+
+
 def _damped(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Square roots of relative frequencies, times the term weights."""
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
+    """Square roots of relative frequencies among the style terms and among the words, times the term weights."""
+    parts = np.split(counts, [STYLE_TERMS], axis=1)
+    return np.sqrt(np.hstack([part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in parts])) * weights
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -80,9 +109,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", per_lab
 
     def count(batches):
         for batch in batches:
-            texts = batch.column("text")
-            for low, high in slices(texts):
-                rows = style_terms(texts.slice(low, high - low))
+            for low, high, rows in _bags(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(low, high - low), batch.column("_label").slice(low, high - low), pa.array([r.tobytes() for r in rows], pa.binary())],
                     ["doc_id", "label", "terms"],
@@ -100,19 +127,16 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", per_lab
     return Model(weights, axes, _unit(bags @ axes), np.array([r.label for r in rows], np.float32), min(neighbours, len(rows)))
 
 
-def vote(model: Model, texts: pa.Array, block: int = 512) -> np.ndarray:
+def vote(model: Model, texts: pa.Array) -> np.ndarray:
     """Score of each text: the neighbours' labels weighted by similarity; texts without terms get the mean label."""
     scores = np.full(len(texts), float(model.labels.mean()))
-    for low, high in slices(texts):
-        vectors = _unit(_damped(style_terms(texts.slice(low, high - low)), model.weights) @ model.axes)
-        for at in range(0, len(vectors), block):
-            near = vectors[at : at + block] @ model.vectors.T
-            best = np.argpartition(-near, model.neighbours - 1, axis=1)[:, : model.neighbours]
-            weight = np.maximum(np.take_along_axis(near, best, axis=1), 0).astype(np.float64) ** 8
-            total = weight.sum(axis=1)
-            some = total > 0
-            rows = np.arange(low + at, low + at + len(near))[some]
-            scores[rows] = ((weight * model.labels[best]).sum(axis=1)[some] / total[some]).clip(0, 1)
+    for low, high, counts in _bags(texts):
+        near = _unit(_damped(counts, model.weights) @ model.axes) @ model.vectors.T
+        best = np.argpartition(-near, model.neighbours - 1, axis=1)[:, : model.neighbours]
+        weight = np.maximum(np.take_along_axis(near, best, axis=1), 0).astype(np.float64) ** 8
+        total = weight.sum(axis=1)
+        some = total > 0
+        scores[np.arange(low, high)[some]] = ((weight * model.labels[best]).sum(axis=1)[some] / total[some]).clip(0, 1)
     return scores
 
 
