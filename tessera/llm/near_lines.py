@@ -1,7 +1,8 @@
 """Fuzzy line deduplication by MinHash.
 
 Every distinct line gets a signature over its character shingles.  Bands of the signature bring similar lines together,
-the exact overlap of their shingles decides, and connected lines form a component.  Of each component one line stays:
+the exact overlap of their shingles decides, and connected lines form a component.  Short lines have too few shingles for
+that and are grouped only when they are equal.  Of each component one line stays:
 the first in the order of documents and lines.
 """
 
@@ -16,17 +17,17 @@ from pyspark.sql import functions as F
 
 from tessera.llm.linking import distinct_values, free_prefix, link, outlines, overlapping, spread_outline, stored
 from tessera.llm.near_documents import row_key
-from tessera.llm.tokens import _INVERSE, _RATIO, _byte_values, _powers, mix, slices, text_bytes
+from tessera.llm.tokens import _INVERSE, _RATIO, PUNCTUATION, _byte_values, _powers, mix, slices, text_bytes
 
 SHINGLE = 8
 #: 12 bands of 4 hashes find a pair of 80 percent overlap with a chance of 99.8 percent, one of 90 percent always.
 BANDS, BAND_ROWS = 12, 4
-#: Shorter lines (headings, brackets, "Yes.") are left alone.
+#: Shorter lines (headings, "Yes.") are compared as a whole.
 LEAST_CHARACTERS = 20
 
 
 class Lines(NamedTuple):
-    """All lines that are long enough; line i owns ``shingles[first[i]:last[i]]``."""
+    """Lines of several texts; line i owns ``shingles[first[i]:last[i]]``."""
 
     text: np.ndarray
     number: np.ndarray
@@ -36,8 +37,19 @@ class Lines(NamedTuple):
     last: np.ndarray
 
 
-def line_table(texts: pa.Array, with_shingles: bool = True) -> Lines:
-    """Lines of the texts; A-Z reads as a-z."""
+def _wordy() -> np.ndarray:
+    """For each byte, whether it is part of a letter, a digit or any other character outside ASCII."""
+    table = np.ones(256, dtype=bool)
+    table[:33] = table[127] = table[list(PUNCTUATION)] = False
+    return table
+
+
+def line_table(texts: pa.Array, with_shingles: bool = True, short: bool = False) -> Lines:
+    """Lines of the texts with LEAST_CHARACTERS or more; A-Z reads as a-z.
+
+    ``short`` adds the shorter lines, which have no shingles of use, but not those of white space and punctuation alone:
+    brackets and rules give a text its structure.
+    """
     data, offsets = text_bytes(texts)
     begin = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
     begin = begin[begin < len(data)]
@@ -51,6 +63,9 @@ def line_table(texts: pa.Array, with_shingles: bool = True) -> Lines:
     low, high = np.searchsorted(characters, begin), np.searchsorted(characters, end)
     number = np.arange(len(begin)) - np.searchsorted(owner, owner)
     some = high - low >= LEAST_CHARACTERS
+    if short:
+        wordy = np.append(0, np.cumsum(_wordy()[data]))
+        some |= wordy[end] > wordy[begin]
     shingles = np.zeros(0, np.uint64)
     if with_shingles:
         shingles = mix((total[characters[SHINGLE:]] - total[characters[:-SHINGLE]]) * inverse[characters[:-SHINGLE]])
@@ -131,7 +146,7 @@ def _places(batches):
     for batch in batches:
         texts = batch.column("text")
         for low, high in slices(texts):
-            text, number, lines, *_ = line_table(texts.slice(low, high - low), with_shingles=False)
+            text, number, lines, *_ = line_table(texts.slice(low, high - low), with_shingles=False, short=True)
             rows = batch.column("row").slice(low, high - low), batch.column("doc_id").slice(low, high - low)
             yield pa.RecordBatch.from_arrays([*[r.take(pa.array(text)) for r in rows], pa.array(number.astype(np.int32)), pa.array(lines)], ["row", "doc_id", "line", "node"])
 
@@ -166,6 +181,8 @@ def _similar(batches, percent: int):
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """(row, line) of every line that repeats an earlier one: equal, or of ``percent`` overlap, directly or through others.
 
+    Lines under LEAST_CHARACTERS characters repeat only equal ones; without a letter or digit they repeat none.
+
     "Earlier" means a smaller doc_id (null last), then a smaller line number.  Repeated rows count as one document.
     """
     keyed = documents.select(row_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -194,7 +211,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, without their repeated lines; adds ``n_lines`` and ``n_removed``.
 
-    Lines under LEAST_CHARACTERS characters and empty lines stay.  A null text stays null.  A document may end up
+    Empty lines and short ones of punctuation alone, such as brackets, stay.  A null text stays null.  A document may end up
     empty; it is still returned.  Input columns named like the added ones are replaced.
     """
     own = free_prefix(documents, "_row")
