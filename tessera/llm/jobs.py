@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, classifier, credentials, decontaminate, mixing, near_documents, near_lines, repeated_passages, topk
+from tessera.llm import (
+    chat, classifier, credentials, decontaminate, lexical, mixing, near_documents, near_lines, phrases, repeated_passages, topk,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +76,13 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of earlier documents are cut out, as counts and a digest."""
     cut = repeated_passages.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that hold together most, for each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by their words."""
+    return lexical.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
