@@ -81,14 +81,26 @@ def build_index(documents: DataFrame) -> DataFrame:
     return stored(documents.mapInArrow(_blocks, "ids binary, sizes binary, slices binary, documents long, terms long"))
 
 
-def _document_terms(batches):
-    """The terms of each row: row, doc_id, size, term, times."""
+def _item_terms(batches):
+    """The terms of each item: item_id, term, times."""
     for batch in batches:
         for low, high in slices(batch["text"], SLICE_BYTES):
             owner, terms, times = _terms(batch["text"][low:high])
-            sizes = np.bincount(owner, weights=times, minlength=high - low).astype(np.int64)
-            rows = [batch[c][low:high].take(pa.array(owner)) for c in ("row", "doc_id")]
-            yield pa.RecordBatch.from_arrays([*rows, pa.array(sizes[owner]), pa.array(terms.view(np.int64)), pa.array(times)], ["row", "doc_id", "size", "term", "times"])
+            yield pa.RecordBatch.from_arrays([batch["item_id"][low:high].take(pa.array(owner)), pa.array(terms.view(np.int64)), pa.array(times)], ["item_id", "term", "times"])
+
+
+def _term_lists(batches):
+    """Blocks of documents with their exact terms: the term of entry i occurs ``times[i]`` times in document ``at[i]``."""
+    for batch in batches:
+        for low, high in slices(batch["text"], SLICE_BYTES):
+            owner, terms, times = _terms(batch["text"][low:high])
+            ids = batch["doc_id"][low:high].to_numpy(zero_copy_only=False).astype(np.int64)
+            sizes = np.bincount(owner, weights=times, minlength=len(ids)).astype(np.int64)
+            for first in range(0, len(ids), BLOCK_DOCUMENTS):
+                own = slice(*np.searchsorted(owner, [first, first + BLOCK_DOCUMENTS]))
+                some = slice(first, first + BLOCK_DOCUMENTS)
+                arrays = {"ids": ids[some], "sizes": sizes[some], "at": owner[own] - first, "terms": terms[own], "times": times[own]}
+                yield pa.RecordBatch.from_pylist([{name: a.tobytes() for name, a in arrays.items()}])
 
 
 def _holders(batches):
@@ -110,52 +122,72 @@ def _pack(key, table):
     return pa.table({name: [a.tobytes()] for name, a in arrays.items()})
 
 
-def _upper_bounds(row: dict, lengths: np.ndarray) -> np.ndarray:
+class _Items:
+    """A block of items: ids, floors, distinct terms and the items' weights for them."""
+
+    def __init__(self, row: dict):
+        self.ids, self.terms, self._item, self._term = (np.frombuffer(row[c], np.int64) for c in ("items", "query_terms", "item", "term"))
+        self.floors, self._weights = (np.frombuffer(row[c], np.float64) for c in ("floors", "weights"))
+
+    def parts(self, kind: type):
+        """(terms, weights by item and term), for a bounded number of terms at a time."""
+        for low in range(0, len(self.terms), TERMS_AT_ONCE):
+            some = self.terms[low : low + TERMS_AT_ONCE]
+            own = slice(*np.searchsorted(self._term, [low, low + len(some)]))
+            matrix = np.zeros((len(self.ids), len(some)), dtype=kind)
+            matrix[self._item[own], self._term[own] - low] = self._weights[own]
+            yield some, matrix
+
+
+def _upper_bounds(items: _Items, bits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For each item and document of a pair of blocks, the highest score that the slices allow."""
     n = len(lengths)
-    slices_ = np.frombuffer(row["slices"], np.uint8).reshape(-1, (n + 7) // 8)
-    terms, term = np.frombuffer(row["query_terms"], np.int64).view(np.uint64), np.frombuffer(row["term"], np.int64)
-    item, weights = np.frombuffer(row["item"], np.int64), np.frombuffer(row["weights"], np.float64)
     # What a term adds when it occurs up to 1, 3, 7 or any number of times, each beyond the one before.
     most = [np.int64(10**9 * (level - 1)) // (1000 * (level - 1) + 12 * lengths) for level in LEVELS[1:]] + [np.full(n, 10**6)]
     gains = np.diff(np.stack([np.zeros(n, np.int64), *most]), axis=0).astype(np.float32)
-    total = np.zeros((len(row["items"]) // 8, n), dtype=np.float32)
-    for low in range(0, len(terms), TERMS_AT_ONCE):
-        some = terms[low : low + TERMS_AT_ONCE]
-        held = np.bitwise_and.reduce(slices_[_bits(some, 1, len(slices_))], axis=0)
+    total = np.zeros((len(items.ids), n), dtype=np.float32)
+    for terms, weights in items.parts(np.float32):
+        held = np.bitwise_and.reduce(bits[_bits(terms.view(np.uint64), 1, len(bits))], axis=0)
         present = np.flatnonzero(held.any(axis=1))
+        terms, held = terms[present].view(np.uint64), held[present]
         impact = np.zeros((len(present), n), dtype=np.float32)
         for level, gain in zip(LEVELS, gains):
             if level > 1:
-                held &= np.bitwise_and.reduce(slices_[_bits(some, level, len(slices_))], axis=0)
-            impact += np.unpackbits(held[present], axis=1, count=n, bitorder="little") * gain
-        own = slice(*np.searchsorted(term, [low, low + len(some)]))
-        matrix = np.zeros((len(total), len(some)), dtype=np.float32)
-        matrix[item[own], term[own] - low] = weights[own]
-        total += matrix[:, present] @ impact
-    return total
-
-
-def _likely(index: DataFrame, queries: DataFrame, documents: int, terms: int, best: int | None) -> DataFrame:
-    """(item_id, doc_id, bound) for documents whose bound reaches the item's floor; with ``best``, each block's highest only.
-
-    Every block of items meets every block of signatures.  Spark broadcasts the items where they are small.
-    """
-
-    def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, sizes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
-                items, floors = np.frombuffer(row["items"], np.int64), np.frombuffer(row["floors"], np.float64)
-                # A little slack covers rounding, so that no document is left out for it.
-                bounds = _upper_bounds(row, relative_length(sizes, documents, terms)) * np.float32(1.0001)
-                keep = (bounds > 0) & (bounds >= floors[:, None])
-                if best and len(ids) > best:
-                    keep &= bounds >= np.partition(bounds, -best, axis=1)[:, -best, None]
-                item, at = np.nonzero(keep)
-                yield pa.RecordBatch.from_arrays([pa.array(items[item]), pa.array(ids[at]), pa.array(bounds[item, at].astype(np.float64))], ["item_id", "doc_id", "bound"])
-
-    return index.select("ids", "sizes", "slices").crossJoin(queries).mapInArrow(run, "item_id long, doc_id long, bound double")
+                held &= np.bitwise_and.reduce(bits[_bits(terms, level, len(bits))], axis=0)
+            impact += np.unpackbits(held, axis=1, count=n, bitorder="little") * gain
+        total += weights[:, present] @ impact
+    # A little slack covers rounding, so that no document is left out for it.
+    return total * np.float32(1.0001)
+
+
+def _exact_scores(items: _Items, row: dict, lengths: np.ndarray) -> np.ndarray:
+    """For each item and document of a pair of blocks, the score.  All numbers are whole and below 2^53, so sums are exact."""
+    at, found, times = (np.frombuffer(row[c], np.int64) for c in ("at", "terms", "times"))
+    gains = (10**9 * times) // (1000 * times + 12 * lengths[at])
+    total = np.zeros((len(items.ids), len(lengths)))
+    for terms, weights in items.parts(np.float64):
+        place = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
+        asked = terms[place] == found
+        impact = np.zeros((len(terms), len(lengths)))
+        impact[place[asked], at[asked]] = gains[asked]
+        total += weights @ impact
+    return total.astype(np.int64)
+
+
+def _bounds(row: dict, documents: int, terms: int) -> tuple[np.ndarray, _Items, np.ndarray]:
+    """A pair of blocks: the documents' ids, the items, and the upper bounds of their scores."""
+    ids, sizes, items = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["sizes"], np.int64), _Items(row)
+    bits = np.frombuffer(row["slices"], np.uint8).reshape(-1, (len(ids) + 7) // 8)
+    return ids, items, _upper_bounds(items, bits, relative_length(sizes, documents, terms))
+
+
+def _highest(ids: np.ndarray, scores: np.ndarray, items: np.ndarray, k: int) -> pa.RecordBatch:
+    """Each item's ``k`` highest scores above 0 among a block's documents; ties go to the smaller id."""
+    by_id = np.argsort(ids, kind="stable")
+    order = by_id[np.argsort(-scores[:, by_id], axis=1, kind="stable")[:, :k]]
+    best = np.take_along_axis(scores, order, axis=1)
+    item, at = np.nonzero(best > 0)
+    return pa.RecordBatch.from_arrays([pa.array(items[item]), pa.array(ids[order[item, at]]), pa.array(best[item, at].astype(np.int64))], ["item_id", "doc_id", "score"])
 
 
 def relative_length(size, documents: int, terms: int):
@@ -175,36 +207,52 @@ def search(documents: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     index = build_index(rows)
     n, total = index.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("terms"), F.lit(0))).first()
-    asked = items.where("item_id is not null").select(F.col("item_id").cast("long").alias("doc_id"), "text").distinct()
-    asked = asked.select(F.lit(0).cast("long").alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    schema = "row long, doc_id long, size long, term long, times long"
-    asked = asked.mapInArrow(_document_terms, schema).groupBy(F.col("doc_id").alias("item_id"), "term").agg(F.sum("times").alias("asked"))
+    asked = items.where("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    asked = asked.mapInArrow(_item_terms, "item_id long, term long, times long").groupBy("item_id", "term").agg(F.sum("times").alias("times"))
     holders = rows.mapInArrow(_holders, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("df"))
     rarity = F.floor(1000 * F.log((2.0 * n + 2) / (2 * F.col("df") + 1)))
-    weights = stored(asked.join(holders, "term").select("item_id", "term", (F.col("asked") * rarity).alias("weight")))
+    weights = stored(asked.join(holders, "term").select("item_id", "term", (F.col("times") * rarity).alias("weight")))
     parts = -(-weights.agg(F.count_distinct("item_id")).first()[0] // BLOCK_ITEMS) or 1
 
-    def queries(floors: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("item_id"), F.lit(parts)).alias("part")
-        known = weights.join(floors, "item_id", "left").select(part, "item_id", "term", "weight", F.coalesce("floor", F.lit(0.0)).alias("floor"))
-        return stored(known.groupBy("part").applyInArrow(_pack, "items binary, floors binary, query_terms binary, item binary, term binary, weights binary"))
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        """Exact scores of (item_id, doc_id) pairs, read off the documents' texts."""
-        pairs = stored(pairs.select("item_id", "doc_id").distinct())
-        wanted = stored(pairs.select("doc_id").distinct())
-        texts = rows.join(wanted, "doc_id", "left_semi").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-        held = texts.mapInArrow(_document_terms, schema).join(weights.select("term").distinct(), "term", "left_semi")
-        length = F.expr(f"75 + (25 * size * {n}L) div {max(total, 1)}L")
-        gain = held.select("row", "doc_id", "term", F.expr("1000000000 * times").alias("top"), (1000 * F.col("times") + 12 * length).alias("bottom"))
-        found = pairs.join(weights, "item_id").join(gain, ["doc_id", "term"])
-        return found.groupBy("item_id", "doc_id", "row").agg(F.expr("sum(weight * (top div bottom))").alias("score")).where("score > 0")
-
-    no_floor = weights.select("item_id", F.lit(0.0).alias("floor")).limit(0)
-    order = [F.desc("bound"), F.asc("doc_id")]
-    first = top_k(_likely(index, queries(no_floor), n, total, k), ["item_id"], order, k, ["doc_id"])
-    ranked = top_k(scored(first), ["item_id"], [F.desc("score"), F.asc("doc_id"), F.asc("row")], k, ["doc_id"])
-    floors = ranked.where(F.col("rank") == k).select("item_id", F.col("score").cast("double").alias("floor"))
-    found = scored(_likely(index, queries(floors), n, total, None))
-    best = top_k(found, ["item_id"], [F.desc("score"), F.asc("doc_id"), F.asc("row")], k, ["doc_id", "row"])
-    return best.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
+    def packed(floors: DataFrame | None = None) -> DataFrame:
+        known = weights.withColumn("floor", F.lit(0.0)) if floors is None else weights.join(floors, "item_id", "left").fillna(0.0, ["floor"])
+        blocks = known.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts))).groupBy("part")
+        return stored(blocks.applyInArrow(_pack, "items binary, floors binary, query_terms binary, item binary, term binary, weights binary"))
+
+    def promising(batches):
+        """Each signature block's documents with the highest bounds."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, asked, bounds = _bounds(row, n, total)
+                yield _highest(ids, bounds, asked.ids, k)
+
+    def possible(batches):
+        """The documents whose bound reaches the floor of any item."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, asked, bounds = _bounds(row, n, total)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[((bounds > 0) & (bounds >= asked.floors[:, None])).any(axis=0)])], ["doc_id"])
+
+    def scores(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids, asked = np.frombuffer(row["ids"], np.int64), _Items(row)
+                found = _exact_scores(asked, row, relative_length(np.frombuffer(row["sizes"], np.int64), n, total))
+                yield _highest(ids, found, asked.ids, k)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_k(found, ["item_id"], [F.desc("score"), F.asc("doc_id")], k, ["doc_id"])
+
+    def ranked(ids: DataFrame) -> DataFrame:
+        """The best of the documents named, by exact scores read off their texts."""
+        texts = rows.join(stored(ids.select("doc_id").distinct()), "doc_id", "left_semi")
+        lists = texts.mapInArrow(_term_lists, "ids binary, sizes binary, at binary, terms binary, times binary")
+        return best(lists.crossJoin(queries).mapInArrow(scores, result))
+
+    # Every block of items meets every block of documents.  Spark broadcasts the items if their table is small.
+    result = "item_id long, doc_id long, score long"
+    queries, signatures = packed(), index.select("ids", "sizes", "slices")
+    first = ranked(best(signatures.crossJoin(queries).mapInArrow(promising, result)))
+    floors = first.where(F.col("rank") == k).select("item_id", F.col("score").cast("double").alias("floor"))
+    found = ranked(signatures.crossJoin(packed(floors)).mapInArrow(possible, "doc_id long"))
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
