@@ -30,7 +30,9 @@ LONGEST = 3
 SHARDS = 2
 #: Cells of the table that tells which phrases of one length are frequent: a byte each, whatever the input's size.
 CELLS = 1 << 24
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
+#: Places of a task's memory of the phrases that it has named already.
+REMEMBERED = 1 << 20
 
 
 class Reached:
@@ -43,21 +45,31 @@ class Reached:
     def __init__(self) -> None:
         self.cells = np.zeros(CELLS, dtype=np.uint8)
 
-    def mark(self, keys: DataFrame, scan: int) -> bool:
-        """Enter ``keys``; whether any cell is new.  Only the filled cells reach the driver, as bitmaps."""
-        at = [F.shiftrightunsigned("key", shift).bitwiseAND(CELLS - 1) + 1 for shift in (0, 40)]
-        maps = keys.select(F.explode(F.array(*at)).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-        before = np.count_nonzero(self.cells)
-        for part, bits in maps.collect():
-            cells = self.cells[(part - 1) << 15 : part << 15]
-            cells[(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[: len(cells)] == 1) & (cells == 0)] = scan
-        return np.count_nonzero(self.cells) > before
+    def __getstate__(self) -> bytes:
+        """Tasks receive the cells compressed."""
+        return pa.compress(self.cells.tobytes(), codec="zstd", asbytes=True)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.cells = np.frombuffer(pa.decompress(state, decompressed_size=CELLS, codec="zstd", asbytes=True), np.uint8)
 
     def since(self, keys: np.ndarray) -> np.ndarray:
         first, second = (self.cells[(keys >> np.uint64(shift)) & np.uint64(CELLS - 1)] for shift in (0, 40))
         return np.where((first == 0) | (second == 0), 0, np.maximum(first, second)).astype(np.int64)
 
 
+def _mark(reached: list[Reached], frequent: DataFrame, scan: int) -> bool:
+    """Enter (size, key) rows; whether a cell that longer phrases depend on is new.  Cells reach the driver as bitmaps."""
+    at = [F.shiftrightunsigned("key", shift).bitwiseAND(CELLS - 1) + 1 for shift in (0, 40)]
+    cells = frequent.select("size", F.explode(F.array(*at)).alias("at")).groupBy("size", F.bitmap_bucket_number("at").alias("part"))
+    longer = False
+    for size, part, bits in cells.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at"))).collect():
+        own = reached[size - 1].cells[(part - 1) << 15 : part << 15]
+        new = (np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[: len(own)] == 1) & (own == 0)
+        own[new] = scan
+        longer |= size < LONGEST and bool(new.any())
+    return longer
+
+
 class Phrases:
     """All phrases of a batch: ``keys[k - 1]`` are the hashes of language and k words from each word on."""
 
@@ -67,9 +79,9 @@ class Phrases:
         self.owner = self.spans.owners(self.start)
         names = TextSpans(langs)
         self.lang = names.hashes(names.offsets[:-1], names.offsets[1:])
-        ends = np.zeros(256, dtype=np.int64)
+        ends = np.zeros(256, dtype=np.uint8)
         ends[list(PIECE_ENDS)] = 1
-        ends = np.append(0, np.cumsum(ends[self.spans.data]))
+        ends = np.append(np.int32(0), np.cumsum(ends.take(self.spans.data), dtype=np.int32))
         joined = (ends[self.end[:-1]] == ends[self.start[1:]]) & (self.owner[1:] == self.owner[:-1]) if len(self.start) else np.zeros(0, bool)
         words = self.spans.hashes(self.start, self.end)
         running, self.keys, self.whole = self.lang[self.owner], [], [np.ones(len(words), dtype=bool)]
@@ -96,8 +108,14 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.A
             yield batch["lang"][low:high], batch["text"][low:high]
 
 
+def _tally(size: int, since: int, keys: np.ndarray) -> pa.RecordBatch:
+    keys, n = np.unique(keys, return_counts=True)
+    same = [pa.array(np.full(len(keys), value, np.int8)) for value in (size, since)]
+    return pa.RecordBatch.from_arrays([*same, pa.array(keys.view(np.int64)), pa.array(n)], ["size", "since", "key", "n"])
+
+
 def _count(documents: DataFrame, scan: int, shards: int, reached: list[Reached]) -> DataFrame:
-    """(size, since, key, n): occurrences in this scan's shard of all phrases that are being counted.
+    """(size, since, key, n): occurrences in this scan's shard of all phrases that are being counted, in parts.
 
     ``since`` is the first scan that counts the phrase.  Size 0 counts all words of a language.
     """
@@ -105,49 +123,41 @@ def _count(documents: DataFrame, scan: int, shards: int, reached: list[Reached])
     def run(batches):
         for langs, texts in _batches(batches):
             found = Phrases(langs, texts)
-            for size in range(0 if scan <= shards else 2, LONGEST + 1):
-                if size == 0:
-                    keys, since = found.lang[found.owner], np.ones(len(found.owner), np.int64)
-                elif size == 1:
-                    keys, since = found.keys[0], np.ones(len(found.owner), np.int64)
-                else:
-                    keys = found.keys[size - 1]
-                    parts = [reached[size - 2].since(part) for part in (found.keys[size - 2][: len(keys)], found.keys[size - 2][1:])]
-                    since = np.where((parts[0] == 0) | (parts[1] == 0), 0, np.maximum(*parts) + 1)
-                    now = found.whole[size - 1] & (since > 0) & (since <= scan) & (scan < since + shards)
-                    keys, since = keys[now], since[now]
-                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), size, np.int8)), pa.array(since[first].astype(np.int8)), pa.array(keys.view(np.int64)), pa.array(n)], ["size", "since", "key", "n"]
-                )
+            if scan <= shards:
+                yield _tally(0, 1, found.lang[found.owner])
+                yield _tally(1, 1, found.keys[0])
+            for size in range(2, LONGEST + 1):
+                keys, known = found.keys[size - 1], reached[size - 2].since(found.keys[size - 2])
+                first, second = known[: len(keys)], known[1:]
+                since = np.where((first == 0) | (second == 0), 0, np.maximum(first, second) + 1)
+                since[~found.whole[size - 1]] = 0
+                for begun in range(max(2, scan - shards + 1), scan + 1):
+                    yield _tally(size, begun, keys[since == begun])
 
     shard = documents.where(F.pmod(F.col("shard"), F.lit(shards)) == scan % shards)
-    return shard.select("lang", "text").mapInArrow(run, "size byte, since byte, key long, n long").groupBy("size", "since", "key").agg(F.sum("n").alias("n"))
+    return shard.select("lang", "text").mapInArrow(run, "size byte, since byte, key long, n long")
 
 
 def _texts(documents: DataFrame, reached: list[Reached]) -> DataFrame:
     """(key, lang, size, phrase) of the frequent phrases, and an empty phrase for each language."""
 
     def run(batches):
+        named = np.zeros(REMEMBERED, np.uint64)
         for langs, texts in _batches(batches):
             found = Phrases(langs, texts)
             line, starts = found.line()
             for size in range(LONGEST + 1):
-                if size == 0:
-                    keys, first = np.unique(found.lang, return_index=True)
-                    names, words = first, pa.array([""] * len(first), pa.large_string())
-                else:
-                    now = np.flatnonzero(found.whole[size - 1] & (reached[size - 1].since(found.keys[size - 1]) > 0))
-                    keys, first = np.unique(found.keys[size - 1][now], return_index=True)
-                    first = now[first]
-                    names, words = found.owner[first], gather(line, starts[first], starts[first + size] - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), langs.take(pa.array(names)).cast(pa.large_string()), pa.array(np.full(len(keys), size, np.int8)), words],
-                    ["key", "lang", "size", "phrase"],
-                )
-
-    found = documents.select("lang", "text").mapInArrow(run, "key long, lang string, size byte, phrase string")
-    return found.groupBy("key", "size").agg(F.any_value("lang").alias("lang"), F.any_value("phrase").alias("phrase"))
+                keys = found.keys[size - 1] if size else found.lang
+                at = np.flatnonzero(found.whole[size - 1] & (reached[size - 1].since(keys) > 0)) if size else np.arange(len(langs))
+                at = at[named[keys[at] % np.uint64(REMEMBERED)] != keys[at]]
+                new, first = np.unique(keys[at], return_index=True)
+                named[new % np.uint64(REMEMBERED)] = new
+                at = at[first]
+                names = langs.take(pa.array(found.owner[at] if size else at)).cast(pa.large_string())
+                words = gather(line, starts[at], starts[at + size] - 1) if size else pa.array([""] * len(new), pa.large_string())
+                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array(np.full(len(new), size, np.int8)), names, words], ["key", "size", "lang", "phrase"])
+
+    return documents.select("lang", "text").mapInArrow(run, "key long, size byte, lang string, phrase string").distinct()
 
 
 def count_phrases(documents: DataFrame, least: int = 10, shards: int = SHARDS) -> DataFrame:
@@ -165,14 +175,18 @@ def count_phrases(documents: DataFrame, least: int = 10, shards: int = SHARDS) -
     while scan < last:
         scan += 1
         counts = _count(rows, scan, shards, reached)
-        if totals is not None:
-            counts = totals.union(counts).groupBy("size", "since", "key").agg(F.sum("n").alias("n"))
+        counts = (counts if totals is None else totals.union(counts)).groupBy("size", "since", "key").agg(F.sum("n").alias("n"))
         # Phrases whose cycle is over are settled: the rare ones go.
         totals = stored(counts.where((F.col("n") >= least) | (F.col("since") + shards - 1 > scan) | (F.col("size") == 0)))
-        for size in range(1, LONGEST + 1):
-            if reached[size - 1].mark(totals.where((F.col("size") == size) & (F.col("n") >= least)), scan) and size < LONGEST:
-                last = max(last, scan + shards)
-    return totals.join(_texts(rows, reached), ["key", "size"]).select("lang", "size", "phrase", "n")
+        if _mark(reached, totals.where((F.col("size") > 0) & (F.col("n") >= least)).select("size", "key"), scan):
+            last = max(last, scan + shards)
+    # Most frequent phrases occur in any quarter of the texts; only the others are looked up in all of them.
+    totals = totals.select("size", "key", "n")
+    near = stored(totals.join(_texts(rows.where(F.pmod("shard", F.lit(4)) == 0), reached), ["key", "size"], "left"))
+    missing, left = near.where("phrase is null").select("size", "key", "n"), [Reached() for _ in range(LONGEST)]
+    _mark(left, missing.where("size > 0").select("size", "key"), 1)
+    found = near.where("phrase is not null").unionByName(missing.join(_texts(rows, left), ["key", "size"]))
+    return found.select("lang", "size", "phrase", "n")
 
 
 def _part(first: Column | int, count: Column | int) -> Column:

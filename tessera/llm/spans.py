@@ -6,6 +6,8 @@ span's bytes alone, so equal spans have equal hashes on every executor and in ev
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,14 +15,21 @@ from tessera.llm.tokens import mix, text_bytes
 
 _RATIO = 0xD6E8FEB86659FD93
 _INVERSE = pow(_RATIO, -1, 1 << 64)
+_USUAL_BYTES = (2 << 20) + 1
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _all_powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, dtype=np.uint64)
-    steps[:1] = 1
+    steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    """base^0 .. base^(n-1) modulo 2^64; those of the usual batch size are kept for the next batch."""
+    return _all_powers(base, _USUAL_BYTES)[:n] if n <= _USUAL_BYTES else _all_powers.__wrapped__(base, n)
+
+
 class TextSpans:
     """Bytes of n texts, one after another: text i is ``data[offsets[i]:offsets[i + 1]]``; null counts as empty."""
 
@@ -29,10 +38,12 @@ class TextSpans:
         if lower:
             letters = np.arange(256, dtype=np.uint8)
             letters[65:91] += 32
-            self.data = letters[self.data]
+            self.data = letters.take(self.data)
         values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_RATIO))
         self._total = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(values[self.data] * _powers(_RATIO, len(self.data)), out=self._total[1:])
+        weighted = values.take(self.data)
+        weighted *= _powers(_RATIO, len(self.data))
+        np.cumsum(weighted, out=self._total[1:])
         self._inverse = _powers(_INVERSE, len(self.data) + 1)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -49,7 +60,7 @@ class TextSpans:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         table = np.ones(256, dtype=bool)
         table[list(separators)] = False
-        inside = table[self.data]
+        inside = table.take(self.data)
         breaks = np.zeros(len(inside) + 1, dtype=bool)
         breaks[self.offsets] = True
         before, after = np.append(False, inside[:-1]), np.append(inside[1:], False)
