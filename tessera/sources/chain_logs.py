@@ -46,6 +46,7 @@ PUBLICATION_EVENTS = {
 }
 PROPOSAL_EVENTS = {
     "ProposalCreated(uint256,address,uint64,uint64,bytes,(address,uint256,bytes)[],uint256)": "proposal_created",
+    "AddMemberProposalCreated(uint256,address,uint64,uint64,address,address)": "add_member_proposal_created",
     "VoteCast(uint256,address,uint8,uint256)": "vote_cast",
     "ProposalExecuted(uint256)": "proposal_executed",
 }
@@ -100,6 +101,29 @@ def uint_arg(data: Column, start: Column) -> Column:
     return F.when(small & (F.length(word) == 64), F.conv(F.substring(word, 49, 16), 16, 10).try_cast("long"))
 
 
+def uint_text(word: Column) -> Column:
+    """A 32-byte word as exact decimal text.
+
+    Numbers of up to 64 bits are converted at once.  Larger ones are built from 32-bit pieces as digits of base 10^9.
+    """
+    short = F.conv(F.hex(F.substring(word, 25, 8)), 16, 10)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(7)), lambda i: F.conv(F.hex(F.substring(word, 4 * i + 1, F.lit(4))), 16, 10).cast("long"))
+
+    def shifted(digits: Column, piece: Column) -> Column:
+        start = F.struct(piece.alias("carry"), F.array().cast("array<bigint>").alias("digits"))
+
+        def step(state: Column, digit: Column) -> Column:
+            total = digit * F.lit(1 << 32) + state["carry"]
+            return F.struct(F.call_function("div", total, F.lit(10**9)).alias("carry"), F.array_append(state["digits"], total % F.lit(10**9)).alias("digits"))
+
+        return F.aggregate(digits, start, step, lambda state: state["digits"])
+
+    digits = F.aggregate(pieces, F.array_repeat(F.lit(0).cast("bigint"), 9), shifted)
+    long = F.array_join(F.transform(F.reverse(digits), lambda d: F.lpad(d.cast("string"), 9, "0")), "")
+    whole = F.length(word) == 32
+    return F.when(whole & (F.hex(F.substring(word, 1, 24)) == "0" * 48), short).when(whole, F.regexp_replace(long, "^0+", ""))
+
+
 def _dynamic(data: Column, i: int) -> tuple[Column, Column]:
     """(1-based start of the content, length) of the dynamic argument in head word ``i``; null when out of range."""
     offset = uint_arg(data, _word(i))
@@ -205,29 +229,37 @@ def extract_edit_publications(logs: DataFrame) -> DataFrame:
 def extract_proposal_events(logs: DataFrame) -> DataFrame:
     """Proposal created, vote cast and proposal executed events of the voting plugins.
 
-    The proposal id (and the creator or voter) are indexed topics; the vote
-    option and voting power, and the proposal's dates and metadata, are in
-    ``data``.
+    The proposal id and the creator or voter are indexed topics, and so is the new member of a member proposal.  Times,
+    the vote option and the voting power are in ``data``.  All numbers are exact decimal text, as they may take 256 bits.
+    A log with other topics, or with data that end too early, gets a reject reason instead of values.
     """
     m = _matched(logs, PROPOSAL_EVENTS)
-    data, kind = F.col("data"), F.col("kind")
+    data, kind, topics = F.col("data"), F.col("kind"), F.size("topics")
+
     def topic(i: int) -> Column:
-        return F.element_at(F.col("topics"), i)
+        return F.get("topics", F.lit(i))
+
+    def address(word: Column) -> Column:
+        return F.concat(F.lit("0x"), F.lower(F.hex(F.substring(word, 13, 20))))
+
+    def number(i: int) -> Column:
+        return uint_text(F.substring(data, 32 * i + 1, 32))
 
-    proposal_id = F.conv(F.hex(topic(2)), 16, 10)
-    actor = F.when(F.size("topics") >= 3, _address_at(topic(3), F.lit(1)))
-    created_ok = (kind == "proposal_created") & _head_fits(data, 7)
-    vote_ok = (kind == "vote_cast") & _head_fits(data, 2)
-    ok = (F.size("topics") >= 2) & (created_ok | vote_ok | (kind == "proposal_executed"))
+    edits = (kind == "proposal_created") & (topics == 3) & _head_fits(data, 5) & _dynamic(data, 2)[0].isNotNull() & _dynamic(data, 3)[0].isNotNull()
+    member = (kind == "add_member_proposal_created") & (topics == 4) & _head_fits(data, 3)
+    vote = (kind == "vote_cast") & (topics == 3) & _head_fits(data, 2)
+    ok = edits | member | vote | ((kind == "proposal_executed") & (topics == 2))
     return m.select(
         *POSITION_COLUMNS, "kind",
         F.lower(F.col("address")).alias("plugin_address"),
-        F.when(ok, proposal_id).alias("proposal_id"),
-        F.when(ok & (kind != "proposal_executed"), actor).alias("actor"),
-        F.when(created_ok, uint_arg(data, _word(0))).alias("start_date"),
-        F.when(created_ok, uint_arg(data, _word(1))).alias("end_date"),
-        F.when(created_ok, bytes_arg(data, 2)).alias("metadata"),
-        F.when(vote_ok, uint_arg(data, _word(0)).cast("int")).alias("vote_option"),
-        F.when(vote_ok, F.conv(F.hex(F.substring(data, 33, 32)), 16, 10)).alias("voting_power"),
+        F.when(ok, uint_text(topic(1))).alias("proposal_id"),
+        F.when(edits | member | vote, address(topic(2))).alias("actor"),
+        F.when(edits | member, number(0)).alias("start_time"),
+        F.when(edits | member, number(1)).alias("end_time"),
+        F.when(edits, bytes_arg(data, 2)).alias("metadata"),
+        F.when(member, address(topic(3))).alias("member"),
+        F.when(member, address(F.substring(data, 65, 32))).alias("dao_address"),
+        F.when(vote, number(0)).alias("vote_option"),
+        F.when(vote, number(1)).alias("voting_power"),
         F.when(~ok, F.lit("MalformedLog")).alias("reject_reason"),
     )

@@ -85,8 +85,8 @@ def test_proposal_events(spark):
         (9, 3, PLUGIN, [topic("ProposalExecuted(uint256)")], b""),  # proposal id topic missing
     ]
     got = {r.log_index: r for r in C.extract_proposal_events(logs(spark, rows)).collect()}
-    assert (got[0].kind, got[0].proposal_id, got[0].actor, got[0].start_date, got[0].end_date, got[0].metadata) == (
-        "proposal_created", "7", ALICE, 100, 200, meta)
-    assert (got[1].vote_option, got[1].voting_power, got[1].actor) == (2, "12345", BOB)
+    assert (got[0].kind, got[0].proposal_id, got[0].actor, got[0].start_time, got[0].end_time, got[0].metadata) == (
+        "proposal_created", "7", ALICE, "100", "200", meta)
+    assert (got[1].vote_option, got[1].voting_power, got[1].actor) == ("2", "12345", BOB)
     assert got[2].kind == "proposal_executed" and got[2].proposal_id == "7" and got[2].reject_reason is None
     assert got[3].reject_reason == "MalformedLog"
