@@ -13,8 +13,8 @@ Rules:
 * Boolean: exactly ``0`` or ``1``.
 * Time: RFC 3339, ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DD`` or integer epoch
   seconds; no zone means UTC.
-* Point: after trimming ``x,y`` or ``x y``, either in parentheses, or a brace
-  object with numeric ``x`` and ``y`` keys (quotes optional, other keys ignored).
+* Point: after trimming ``x,y`` or ``x y``, either in parentheses, or a JSON
+  object with numeric ``x`` and ``y`` (other keys are ignored).
 * Relation: anything.
 """
 
@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.documents import json_number, json_object
+
 # Control characters (Unicode category Cc) other than tab, newline and carriage return.
 CONTROL_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x7F-\\x9F]"
 NUMBER_CHARS = "\\A[0-9.+eE-]+\\z"
@@ -79,36 +81,18 @@ def check_time(v: Column) -> tuple[Column, Column]:
     return F.when(reason.isNull(), ts), reason
 
 
-# Coordinate grammar inside the point forms below; (?iU) makes it case-insensitive and \s Unicode-aware.
-_FL = "[+-]?(?:inf(?:inity)?|nan|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:e[+-]?[0-9]+)?)"
-# The accepted point forms, each applied to the trimmed text, with the two coordinates captured.
-POINT_FORMS = (
-    f"(?iU)^({_FL})\\s*,\\s*({_FL})$",                  # x,y
-    f"(?iU)^\\(\\s*({_FL})\\s*,\\s*({_FL})\\s*\\)$",    # (x,y)
-    f"(?iU)^\\(\\s*({_FL})\\s+({_FL})\\s*\\)$",          # (x y)
-    f"(?iU)^({_FL})\\s+({_FL})$",                       # x y
-)
-# A key-value pair of a brace object: the key may be quoted, the value is a coordinate.
-_JSON_PAIR = "(?iU)(?:^|,)\\s*\"*{key}\"*\\s*:\\s*(" + _FL + ")\\s*(?=,|$)"
+# A coordinate; (?iU) below makes it case-insensitive and \\s Unicode-aware.
+_FL = "([+-]?(?:inf(?:inity)?|nan|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:e[+-]?[0-9]+)?))"
+PAIR = f"(?iU)^\\(?\\s*{_FL}(?:\\s*,\\s*|\\s+){_FL}\\s*\\)?$"
 
 
 def check_point(v: Column) -> tuple[Column, Column, Column]:
     """(x, y, reject reason) of a Point value."""
     t = _utrim(v)
-    x = y = None
-    for form in POINT_FORMS:
-        fx = F.regexp_extract(t, form, 1)
-        fy = F.regexp_extract(t, form, 2)
-        hit = t.rlike(form)
-        x = F.when(hit, fx) if x is None else x.when(hit, fx)
-        y = F.when(hit, fy) if y is None else y.when(hit, fy)
-    body = F.when(t.startswith("{") & t.endswith("}"), F.substring(t, F.lit(2), F.length(t) - 2))
-    jx = F.try_element_at(F.regexp_extract_all(body, F.lit(_JSON_PAIR.format(key="x")), 1), F.lit(-1))
-    jy = F.try_element_at(F.regexp_extract_all(body, F.lit(_JSON_PAIR.format(key="y")), 1), F.lit(-1))
-    x = x.otherwise(jx)
-    y = y.otherwise(jy)
-    ok = F.coalesce(x.isNotNull() & y.isNotNull() & (F.length(x) > 0) & (F.length(y) > 0), F.lit(False))
-    return F.when(ok, x.try_cast("double")), F.when(ok, y.try_cast("double")), F.when(~ok, F.lit("ParseFailure"))
+    pair = F.when(t.startswith("(") == t.endswith(")"), t)
+    document = json_object(F.when(t.startswith("{"), t))
+    x, y = (F.coalesce(F.regexp_extract(pair, PAIR, k).try_cast("double"), json_number(document, f"$.{axis}")) for k, axis in ((1, "x"), (2, "y")))
+    return x, y, F.when(x.isNull() | y.isNull(), F.lit("ParseFailure"))
 
 
 def reject_reason(data_type: Column, value: Column) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import edits as E
 from tessera.operators import relations as R
 from tessera.session import checkpoint_root
+from tessera.sources.store import TableStore, input_fingerprint
 from tessera.sources.tables import read_table
 
 
@@ -74,3 +76,28 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tessera/{job}/{digest}"
+
+
+class StoredGraph(NamedTuple):
+    """The graph tables as stored, beside the edit log that they were folded from."""
+
+    edits: DataFrame
+    entities: DataFrame
+    properties: DataFrame
+    values: DataFrame
+    relations: DataFrame
+
+
+def stored_graph(spark: SparkSession, base: str, folder: str | None = None) -> StoredGraph:
+    """The graph of the edits table under ``base``, folded once and stored in ``folder``.
+
+    Later calls read the stored tables, until a file of the edits table changes.
+    """
+    def build() -> dict[str, DataFrame]:
+        graph = load_graph(spark, base)
+        return {name: getattr(graph, name) for name in StoredGraph._fields[1:]}
+
+    store = TableStore(spark, folder or job_dir(spark, "graph_store", base))
+    fingerprint = input_fingerprint(spark, [f"{base.rstrip('/')}/edits.parquet"])
+    tables = store.current(list(StoredGraph._fields[1:]), fingerprint, build)
+    return StoredGraph(read_table(spark, base, "edits"), **tables)

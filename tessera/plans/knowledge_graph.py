@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import edits as E
-from tessera.operators import relations as R
-from tessera.plans.graph import KnowledgeGraph, job_dir, load_graph
+from tessera.operators import governance as G
+from tessera.plans.graph import KnowledgeGraph, job_dir, load_graph, stored_graph
+from tessera.session import cut_lineage
+from tessera.sources.store import TableStore, input_fingerprint
 from tessera.sources.tables import read_table
 
 VALUE_COLUMNS = ("entity_id", "property_id", "space_id", "data_type", "value", "number", "boolean", "time_ts",
@@ -51,8 +55,8 @@ def type_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_values(spark: SparkSession, base: str) -> DataFrame:
-    """Current value per (entity, property, space) after all edits."""
-    return load_graph(spark, base).values.select(*VALUE_COLUMNS)
+    """Current value per (entity, property, space) after all edits, as a stored table."""
+    return stored_graph(spark, base).values.select(*VALUE_COLUMNS)
 
 
 def squash_relation_ops(spark: SparkSession, base: str) -> DataFrame:
@@ -107,41 +111,60 @@ def index_knowledge_graph(spark: SparkSession, base: str) -> DataFrame:
     return table_counts(spark, paths)
 
 
-def merge_values(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Upsert value events into an existing value table.
-
-    The events' last SET per key replaces the whole row, a last DELETE removes
-    it, and keys without events stay.  Only the changed keys are folded; the
-    rest of the table passes through a single anti join.
-    """
-    changed = E.build_values(events)
-    touched = events.select(*E.VALUE_KEY).distinct()
-    kept = current.join(touched, list(E.VALUE_KEY), "left_anti")
-    return kept.unionByName(changed.select(*VALUE_COLUMNS))
-
-
 def incremental_values_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Build values from edits below the median block, write it, then merge the later edits in.
+    """Build values from edits below the median block, store them, then merge the later edits into the stored table.
 
-    Property types for the later slice come from all edits up to each edit,
-    so the merged table equals a full build.
+    The last SET of a key replaces its whole row, a last DELETE removes it, and keys without later edits stay.  Only the
+    buckets that hold changed keys are written again.  Property types for the later slice come from all edits up to each
+    edit, so the merged table equals a full build.
     """
     edits = read_table(spark, base, "edits")
     cutoff = edits.select(F.percentile(F.col("block_number"), 0.5).alias("c"))
     early = edits.join(cutoff, edits["block_number"] < cutoff["c"], "left_semi")
     late = edits.join(cutoff, edits["block_number"] >= cutoff["c"], "left_semi")
 
-    first = KnowledgeGraph.from_edits(early)
-    out = job_dir(spark, "incremental_values", base)
-    first.values.select(*VALUE_COLUMNS).write.mode("overwrite").parquet(f"{out}/values/version=0")
+    store = TableStore(spark, job_dir(spark, "incremental_values", base))
+    store.write({"values": KnowledgeGraph.from_edits(early).values.select(*VALUE_COLUMNS)}, keys={"values": list(E.VALUE_KEY)})
 
-    all_ops = E.explode_ops(edits)
-    properties = E.build_properties(all_ops)
-    late_ops = E.explode_ops(late)
-    late_value_ops = E.explode_value_ops(late_ops)
+    properties = E.build_properties(E.explode_ops(edits))
+    late_value_ops = E.explode_value_ops(E.explode_ops(late))
     late_events = E.value_events(E.type_values(late_value_ops, properties), late_value_ops)
-    current = spark.read.parquet(f"{out}/values/version=0")
-    merged = merge_values(current, late_events)
-    # The table is versioned: the merge lands as the next version of the same table.
-    merged.write.mode("overwrite").parquet(f"{out}/values/version=1")
-    return spark.read.parquet(f"{out}/values/version=1")
+    store.merge("values", E.build_values(late_events).select(*VALUE_COLUMNS), late_events)
+    return store.read("values")
+
+
+def governance_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Spaces, members, editors and subspaces of the governance events under ``base``."""
+    spaces, members = read_table(spark, base, "space_events"), read_table(spark, base, "membership_events")
+    addresses = G.build_address_dimension(G.governance_addresses(spaces, members, spaces.select("dao_address")))
+    addresses, matched = cut_lineage(addresses), cut_lineage(G.match_spaces(spaces))
+    changes = G.collect_membership_changes(members, matched)
+    only_events = G.collect_membership_changes(members, matched.limit(0))
+    return {
+        "spaces": G.build_spaces(matched, addresses),
+        "members": G.build_memberships(changes, "member", addresses),
+        "editors": G.build_memberships(only_events, "editor", addresses),
+        "subspaces": G.build_subspaces(spaces, addresses),
+    }
+
+
+def graph_store(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Whole job: edits and governance events to eight tables under ``folder``, and each space's size, read from those alone.
+
+    One row for each space id that any table names.  A changed input leads to new tables, never to an answer from old ones.
+    """
+    folder = folder or job_dir(spark, "graph_store", base)
+    graph = stored_graph(spark, base, folder)
+    inputs = [f"{base.rstrip('/')}/{name}.parquet" for name in ("space_events", "membership_events")]
+    names = ["spaces", "members", "editors", "subspaces"]
+    governance = TableStore(spark, folder).current(names, input_fingerprint(spark, inputs), lambda: governance_tables(spark, base))
+    subspaces = governance["subspaces"]
+    owned = graph.values.select("space_id", F.col("entity_id").alias("id")).union(graph.relations.select("space_id", "from_entity_id")).where("id is not null").distinct()
+    counted = {
+        "entities": owned, "values": graph.values, "relations": graph.relations, "members": governance["members"], "editors": governance["editors"],
+        "children": subspaces.select(F.col("parent_space_id").alias("space_id")),
+    }
+    parts = [rows.groupBy("space_id").agg(F.count("*").alias("n")).select("space_id", F.lit(name).alias("what"), "n") for name, rows in counted.items()]
+    parts += [rows.toDF("space_id").select("space_id", F.lit("named"), F.lit(0).cast("long")) for rows in (governance["spaces"].select("id"), subspaces.select("child_space_id"))]
+    every = reduce(DataFrame.union, parts).where("space_id is not null")
+    return every.groupBy("space_id").agg(*[F.sum(F.when(F.col("what") == name, F.col("n")).otherwise(0)).alias(name) for name in counted])

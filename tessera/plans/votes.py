@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from tessera.operators import votes as V
 from tessera.plans.graph import job_dir
 from tessera.session import work_dir
 from tessera.sources import actions as A
-from tessera.sources.tables import read_table
+from tessera.sources.tables import path_exists, read_table
 
 BLOCK_RANGE = (42_000_000, 44_000_000)
 FIRST_RUN_BEFORE = 43_000_000
@@ -79,11 +78,9 @@ def append_to_log(spark: SparkSession, log_path: str, batch: DataFrame) -> None:
     new = batch.select(*RAW_ACTION_COLUMNS).dropDuplicates(["block_number", "log_index"]).withColumn(
         "block_bucket", F.floor(F.col("block_number") / F.lit(LOG_BUCKET_BLOCKS))
     )
-    try:
+    if path_exists(spark, log_path):
         existing = spark.read.parquet(log_path).select("block_bucket", "block_number", "log_index")
         new = new.join(existing, ["block_bucket", "block_number", "log_index"], "left_anti")
-    except AnalysisException:
-        pass
     new.write.mode("append").partitionBy("block_bucket").parquet(log_path)
 
 

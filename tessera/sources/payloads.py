@@ -8,11 +8,13 @@ errored; a uri without a payload yet is pending.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.documents import json_object
+from tessera.sources.tables import path_exists
+
 OP_JSON = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("entity", T.StructType([
@@ -37,26 +39,36 @@ EDIT_JSON = T.StructType([
 
 def parse_edit_json(text: F.Column) -> F.Column:
     """The edit struct of a JSON text, or null when it is not an object with an ``ops`` array."""
-    parsed = F.from_json(text, EDIT_JSON, {"mode": "PERMISSIVE"})
-    is_object = F.ltrim(text).startswith("{")
-    has_ops = F.coalesce(F.get_json_object(text, "$.ops").startswith("["), F.lit(False))
-    return F.when(is_object & has_ops & parsed.isNotNull() & parsed["ops"].isNotNull(), parsed)
+    return F.when(edit_document(text).isNotNull(), F.from_json(text, EDIT_JSON))
+
+
+def edit_document(text: F.Column) -> F.Column:
+    """The JSON object of an edit as a variant, or null when it has no ``ops`` array."""
+    document = json_object(text)
+    return F.when(F.try_variant_get(document, "$.ops", "array<variant>").isNotNull(), document)
 
 
 def ingest_edit_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per distinct cid: errored flag, edit id and name, op counts by type."""
-    utf8 = F.expr("is_valid_utf8(content)")
-    text = F.when(utf8, F.col("content").cast("string"))
-    parsed = payloads.dropDuplicates(["cid"]).select("cid", parse_edit_json(text).alias("edit"))
-    ops = F.col("edit.ops")
+    """One row per distinct cid: errored flag, edit id and name, op counts by type.
+
+    Ops that are not objects, or have another type, count as ops only.
+    """
+    text = F.when(F.expr("is_valid_utf8(content)"), F.col("content").cast("string"))
+    parsed = payloads.dropDuplicates(["cid"]).select("cid", edit_document(text).alias("edit"))
+    kinds = F.transform(F.try_variant_get("edit", "$.ops", "array<variant>"), lambda op: F.try_variant_get(op, "$.type", "string"))
+    read = parsed.select("cid", "edit", kinds.alias("kinds"))
     ok = F.col("edit").isNotNull()
-    return parsed.select(
+
+    def of_kind(kind: str) -> F.Column:
+        return F.when(ok, F.size(F.filter("kinds", lambda k: k == kind)))
+
+    return read.select(
         "cid", (~ok).alias("is_errored"),
-        F.when(ok, F.col("edit.id")).alias("edit_id"),
-        F.when(ok, F.col("edit.name")).alias("name"),
-        F.when(ok, F.size(ops)).alias("op_count"),
-        F.when(ok, F.size(F.filter(ops, lambda o: o["type"] == "UPDATE_ENTITY"))).alias("update_ops"),
-        F.when(ok, F.size(F.filter(ops, lambda o: o["type"] == "CREATE_RELATION"))).alias("relation_ops"),
+        F.try_variant_get("edit", "$.id", "string").alias("edit_id"),
+        F.try_variant_get("edit", "$.name", "string").alias("name"),
+        F.when(ok, F.size("kinds")).alias("op_count"),
+        of_kind("UPDATE_ENTITY").alias("update_ops"),
+        of_kind("CREATE_RELATION").alias("relation_ops"),
     )
 
 
@@ -87,11 +99,9 @@ def sync_contents(spark: SparkSession, contents_path: str, publications: DataFra
     until a separate retry job replaces it.
     """
     new = first_publications(publications)
-    try:
+    if path_exists(spark, contents_path):
         held = spark.read.parquet(contents_path).select("content_uri")
         new = new.join(held, "content_uri", "left_anti")
-    except AnalysisException:
-        pass
     rows = content_status(new, parsed).select("content_uri", "cid", "status", "first_block", "dao_address")
     rows.write.mode("append").parquet(contents_path)
 

@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    name = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark._jsc.hadoopConfiguration()).exists(name)
+
+
 def once_per_position(df: DataFrame) -> DataFrame:
     """One row per chain position: landed copies of a log are identical, keep one."""
     return df.dropDuplicates(list(POSITION))

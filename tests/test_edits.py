@@ -44,15 +44,25 @@ def test_one_edit_end_to_end(spark):
     assert rels[0].verified is True
 
 
-@pytest.mark.parametrize("dtype,accepted,rejected", [
-    ("String", ["", "a\nb\tc"], ["a\u0000", "b\u0007"]),
-    ("Number", ["123", "-42.75", "1e10", "1.5e-3"], ["", "abc", "12.34.56", "1,234.56", "1d", " 1 ", "NaN", "1e400"]),
-    ("Boolean", ["0", "1"], ["", "2", "true", "yes", "01"]),
-    ("Time", ["2023-12-25T10:30:00Z", "2023-12-25T10:30:00-05:00", "2023-12-25 10:30:00", "2023-12-25", "1703505000", "2023"],
-     ["", "2023-13-25", "2023-12-32"]),
-    ("Point", ["1.5,2.5", "(1.5,2.5)", "(1.5 2.5)", "1.5 2.5", ' {"x": 1, "y": 2} ', "{x:1,y:2,z:3}"],
-     ["", "1.5", "1.5,2.5,3.5", "abc,def", '{"x": 1}']),
-])
+# Own examples of the rules in tessera/functions/validate.py.
+ACCEPTED = {
+    "String": ["", "two\nlines\tand a tab\r", "Łódź 🌊"],
+    "Number": ["7", "-0.5", "+3.", ".25", "6.02e23", "1E-7"],
+    "Boolean": ["0", "1"],
+    "Time": ["2021-03-04T05:06:07Z", "2021-03-04t05:06:07.25+02:00", "2021-03-04 05:06:07", "2021-03-04", "-86400"],
+    "Point": ["3,4", " -1.5 2e1 ", "(3, 4)", "( 3 4 )", '{"x": 3, "y": -4.5}', ' {"label": "pier", "y": 1, "x": 2e2} '],
+    "Relation": ["", "whatever"],
+}
+REJECTED = {
+    "String": ["bell\x07", "\x85"],
+    "Number": ["", " 7", "7 ", "0x10", "NaN", "1e", "1.2.3", "9e999", "-"],
+    "Boolean": ["", "true", "01", " 1"],
+    "Time": ["", "04.03.2021", "2021-02-30", "2021-03-04T05:06", "noon", "99999999999999999"],
+    "Point": ["", "3", "3;4", "(3,4", "3,4)", "3,4,5", "{x:3,y:4}", '{"X":3,"Y":4}', '{"x":"3","y":4}', '{"x":3}', '{"x":3,"y":4} 5', "[3,4]"],
+}
+
+
+@pytest.mark.parametrize("dtype, accepted, rejected", [(t, ACCEPTED[t], REJECTED.get(t, [])) for t in ACCEPTED])
 def test_value_validation(spark, dtype, accepted, rejected):
     rows = [(v, True) for v in accepted] + [(v, False) for v in rejected]
     df = spark.createDataFrame(rows, "value string, ok boolean")
