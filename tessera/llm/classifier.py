@@ -97,8 +97,18 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _main_axes(bags: np.ndarray, dimensions: int, rounds: int = 30) -> np.ndarray:
+    """The ``dimensions`` largest right singular vectors, by repeated multiplication with a narrow matrix."""
+    axes = np.random.default_rng(0).normal(size=(bags.shape[1], dimensions + 16)).astype(np.float32)
+    for _ in range(rounds):
+        axes = np.linalg.qr(bags.T @ (bags @ axes))[0]
+    turn = np.linalg.svd(bags @ axes, full_matrices=False)[2]
+    return (axes @ turn.T)[:, :dimensions]
+
+
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 1500, dimensions: int = 48, neighbours: int = 15) -> Model:
-    """Fit on at most ``per_label`` documents of each label (0 and 1), taken by the hash of their id.
+    """Fit on at most ``per_label`` documents of each label (0 and 1), taken by the hash of their id.  Of rows that
+    share an id, the text that sorts first counts.
 
     ``labels`` holds ``doc_id`` and the label column.  Null labels and ids take no part.  Without any labelled
     document the model gives every text the score 0.5.
@@ -110,20 +120,23 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", per_lab
     def count(batches):
         for batch in batches:
             for low, high, rows in _bags(batch.column("text")):
+                packed = [pa.compress(r.tobytes(), codec="zstd", asbytes=True) for r in rows]  # most counts are zero
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(low, high - low), batch.column("_label").slice(low, high - low), pa.array([r.tobytes() for r in rows], pa.binary())],
+                    [batch.column("doc_id").slice(low, high - low), batch.column("_label").slice(low, high - low), pa.array(packed, pa.binary())],
                     ["doc_id", "label", "terms"],
                 )
 
-    chosen = documents.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
-    rows = sorted(chosen.mapInArrow(count, "doc_id long, label int, terms binary").collect())[: 4 * per_label]
+    chosen = documents.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id").groupBy("doc_id", "_label").agg(F.min("text").alias("text"))
+    rows = sorted(chosen.mapInArrow(count, "doc_id long, label int, terms binary").collect())
     if not rows:
         return Model(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.full(1, 0.5, np.float32), 1)
-    counts = np.stack([np.frombuffer(r.terms, dtype=np.float32) for r in rows])
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    bags = _damped(counts, weights)
-    values, axes = np.linalg.eigh(bags.T @ bags)  # right singular vectors, smallest first
-    axes = axes[:, ::-1][:, :dimensions].astype(np.float32)
+    bags = np.empty((len(rows), TERMS), np.float32)
+    for bag, row in zip(bags, rows):
+        bag[:] = np.frombuffer(pa.decompress(row.terms, decompressed_size=bag.nbytes, codec="zstd", asbytes=True), np.float32)
+    weights = np.log((1 + len(rows)) / (1 + np.count_nonzero(bags, axis=0))).astype(np.float32) + 1
+    for low in range(0, len(bags), BLOCK):
+        bags[low : low + BLOCK] = _damped(bags[low : low + BLOCK], weights)
+    axes = _main_axes(bags, dimensions)
     return Model(weights, axes, _unit(bags @ axes), np.array([r.label for r in rows], np.float32), min(neighbours, len(rows)))
 
 
