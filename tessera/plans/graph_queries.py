@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tessera import schemas as S
 from tessera.operators import edits as E
+from tessera.operators import pages
+from tessera.operators import pattern as P
 from tessera.operators import query as Q
 from tessera.operators import votes as V
 from tessera.plans.governance import spaces as governance_spaces
-from tessera.plans.graph import stored_graph
+from tessera.plans.graph import job_dir, stored_graph
 from tessera.plans.votes import accepted_votes
 
 
@@ -135,3 +137,20 @@ def traverse(spark: SparkSession, base: str) -> DataFrame:
 def rank_by_neighbours(spark: SparkSession, base: str) -> DataFrame:
     """Entities ranked by incoming relation count."""
     return Q.rank_by_neighbours(stored_graph(spark, base).relations)
+
+
+def query_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Named entities of the busiest space that entities with a positive number point at, ordered by the latter's names."""
+    g = stored_graph(spark, base)
+    busiest = E.busiest_space(g.edits).first()
+    labels = Q.entity_labels(g.entities, g.values).where("name is not null").select("id", F.col("name").alias("text"))
+    wanted = P.matching(g, P.spaces("contains", [busiest[0]] if busiest else [""])).join(labels, "id", "left_semi")
+    positive = P.has_value(test=(F.col("data_type") == "Number") & (F.col("number") > 0))
+    pointing = P.neighbours(g, positive, incoming=True, relation=F.coalesce(F.col("type_id") != S.TYPES, F.lit(True)))
+    found = P.summarise(pointing.join(wanted, "id", "left_semi"), labels)
+    return P.ordered(found, "neighbour_text").select("id", "neighbours", F.col("neighbour_text").alias("neighbour_name"), "rank")
+
+
+def export_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The whole value table as linked pages of 50 rows, newest first: the borders of each page."""
+    return pages.write_pages(stored_graph(spark, base).values, job_dir(spark, "value_pages", base)).borders
