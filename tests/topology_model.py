@@ -1,136 +1,92 @@
-"""A plain sequential model of the trust graph, used to check the Spark jobs on small inputs."""
+"""The trust graph's rules in plain Python, stated as sets of paths, to check the Spark jobs on small inputs.
+
+Events are dicts with block_number, log_index, kind, space_id, topic_id and target_space_id.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-EXPLICIT = ("verified", "related")
-
-
-class Topology:
-    def __init__(self, events):
-        """``events``: dicts with block_number, log_index, kind, space_id, topic_id, target_space_id."""
-        seen = {}
-        for e in events:
-            seen[(e["block_number"], e["log_index"])] = e
-        self.events = [seen[k] for k in sorted(seen)]
-        self.explicit = defaultdict(list)   # source -> [(target, kind, pos)]
-        self.topics = defaultdict(dict)     # source -> {topic: first pos}
-        self.members = defaultdict(dict)    # topic -> {space: first pos}
-
-    def apply(self, e):
-        pos = (e["block_number"], e["log_index"])
-        k = e["kind"]
-        if k == "space_created" and e["topic_id"] is not None:
-            self.members[e["topic_id"]].setdefault(e["space_id"], pos)
-        elif k in EXPLICIT:
-            self.explicit[e["space_id"]].append((e["target_space_id"], k, pos))
-        elif k == "subtopic":
-            self.topics[e["space_id"]].setdefault(e["topic_id"], pos)
-
-    def apply_all(self):
-        for e in self.events:
-            self.apply(e)
-        return self
-
-    def out_edges(self, node, full):
-        edges = [(t, k, None, (0, pos, None)) for t, k, pos in self.explicit.get(node, [])]
-        if full:
-            for topic, pos in self.topics.get(node, {}).items():
-                for m in self.members.get(topic, {}):
-                    edges.append((m, "topic", topic, (1, pos, topic)))
-        edges.sort(key=lambda e: (e[0], e[3]))
-        return edges
-
-    def bfs(self, root, full):
-        """{space: (depth, parent, edge_type, topic, path)} in breadth-first order with sorted edges."""
-        meta = {root: (0, None, "root", None, [root])}
-        order = [root]
-        queue = [root]
-        while queue:
-            cur = queue.pop(0)
-            for target, kind, topic, _ in self.out_edges(cur, full):
-                if target not in meta:
-                    d, _, _, _, path = meta[cur]
-                    meta[target] = (d + 1, cur, kind, topic, path + [target])
-                    order.append(target)
-                    queue.append(target)
-        return meta, order
-
-    def tree(self, root, full):
-        meta, order = self.bfs(root, full)
-        children = defaultdict(list)
-        for n in order[1:]:
-            children[meta[n][1]].append(n)
-
-        def build(n):
-            _, _, kind, topic, _ = meta[n]
-            return {"space": n, "edge_type": kind, "topic": topic, "graft": False, "children": [build(c) for c in children[n]]}
-
-        return build(root), set(meta)
-
-    def canonical_tree(self, root):
-        tree, canon = self.tree(root, False)
-        pairs = sorted((s, t) for s in canon for t in self.topics.get(s, {}))
-        for s, t in pairs:
-            for m in sorted(x for x in self.members.get(t, {}) if x in canon):
-                full, _ = self.tree(m, True)
-
-                def prune(node):
-                    return {"space": node["space"], "edge_type": node["edge_type"], "topic": node["topic"], "graft": False,
-                            "children": [prune(c) for c in node["children"] if c["space"] in canon]}
-
-                top = prune(full)
-                top.update(edge_type="topic", topic=t, graft=True)
-                _attach(tree, s, top)
-        return tree, canon
-
-    def closure(self, root):
-        return set(self.bfs(root, True)[0])
-
-
-def _copy(node):
-    return {**node, "children": [_copy(c) for c in node["children"]]}
-
-
-def _attach(node, source, sub):
-    if node["space"] == source:
-        node["children"].append(_copy(sub))
-        return
-    for child in node["children"]:
-        _attach(child, source, sub)
-
-
-def flatten(tree):
-    """Rows (path tuple, space, parent, edge_type, topic, depth) of a nested tree."""
-    rows = []
-
-    def walk(node, path, parent, depth):
-        step = (True, node["topic"], node["space"]) if node["graft"] else (False, None, node["space"])
-        p = path + (step,)
-        rows.append((p, node["space"], parent, node["edge_type"], node["topic"], depth))
-        for c in node["children"]:
-            walk(c, p, node["space"], depth + 1)
-
-    walk(tree, (), None, 0)
-    return rows
-
-
-def affected(events, roots):
-    """(block, log, root) for each trust event whose touched spaces are in a root's closure before it."""
-    topo = Topology(events)
-    out = set()
-    for e in topo.events:
-        k = e["kind"]
-        touched = set()
-        if k in EXPLICIT:
-            touched = {e["space_id"], e["target_space_id"]}
-        elif k == "subtopic":
-            touched = {e["space_id"], *topo.members.get(e["topic_id"], {})}
-        elif k == "space_created":
-            touched = {s for s, ts in topo.topics.items() if e["topic_id"] in ts}
-        for r in roots:
-            if touched & topo.closure(r):
-                out.add((e["block_number"], e["log_index"], r))
-        topo.apply(e)
-    return out
+TRUST = ("verified", "related")
+
+
+def in_order(events: list[dict]) -> list[dict]:
+    """Each chain position once."""
+    return [e for _, e in sorted({(e["block_number"], e["log_index"]): e for e in events}.items())]
+
+
+def members(events: list[dict], topic: str) -> set:
+    return {e["space_id"] for e in events if e["kind"] == "space_created" and e["topic_id"] == topic}
+
+
+def links(events: list[dict], full: bool) -> dict:
+    """{source: {target: (edge type, topic)}}; of parallel edges trust comes first, then the earliest, then the smallest topic."""
+    ranked = []
+    for n, e in enumerate(in_order(events)):
+        if e["kind"] in TRUST:
+            ranked.append(((0, n, ""), e["space_id"], e["target_space_id"], (e["kind"], None)))
+        elif e["kind"] == "subtopic" and full:
+            ranked += [((1, n, e["topic_id"]), e["space_id"], m, ("topic", e["topic_id"])) for m in members(events, e["topic_id"])]
+    found = {}
+    for _, source, target, label in sorted(ranked, reverse=True):  # the best label is written last
+        found.setdefault(source, {})[target] = label
+    return found
+
+
+def shortest(edges: dict, root: str) -> dict:
+    """{space: path}: of its shortest paths from the root, the one that sorts first."""
+    known = newest = {root: (root,)}
+    while newest:
+        steps = sorted((path + (target,) for space, path in newest.items() for target in edges.get(space, {}) if target not in known), reverse=True)
+        newest = {path[-1]: path for path in steps}
+        known = known | newest
+    return known
+
+
+def tree_rows(events: list[dict], root: str, full: bool) -> list[tuple]:
+    """(space, depth, parent, edge type, topic) of a root's spanning tree."""
+    edges = links(events, full)
+    return sorted(
+        (space, len(path) - 1, *((path[-2], *edges[path[-2]][space]) if len(path) > 1 else (None, "root", None)))
+        for space, path in shortest(edges, root).items()
+    )
+
+
+def canonical_rows(events: list[dict], root: str) -> list[tuple]:
+    """(steps, space, parent, edge type, topic, depth) of every occurrence in the canonical tree.
+
+    An occurrence's steps run through the root's own tree and then through copies, each entered at a source that is larger
+    than the one before it and does not occur above itself.
+    """
+    trust, every = links(events, False), links(events, True)
+    canonical = shortest(trust, root)
+    entries = {
+        (e["space_id"], e["topic_id"], m)
+        for e in events if e["kind"] == "subtopic" and e["space_id"] in canonical
+        for m in members(events, e["topic_id"]) if m in canonical
+    }
+    copies = {m: {s: p for s, p in shortest(every, m).items() if canonical.keys() >= set(p)} for _, _, m in entries}
+
+    def walk(above: tuple, first: tuple, paths: dict, edges: dict, parent: str | None, label: tuple, source: str):
+        for space, path in paths.items():
+            steps = above + (first,) + tuple((False, None, s) for s in path[1:])
+            own = (path[-2], *edges[path[-2]][space]) if len(path) > 1 else (parent, *label)
+            yield steps, space, *own, len(steps) - 1
+            if space > source and space not in [s for _, _, s in steps[:-1]]:
+                for _, topic, m in (e for e in entries if e[0] == space):
+                    yield from walk(steps, (True, topic, m), copies[m], every, space, ("topic", topic), space)
+
+    return sorted(walk((), (False, None, root), canonical, trust, None, ("root", None), ""))
+
+
+def affected(events: list[dict], roots: list[str]) -> set:
+    """(block, log, root) of each event that touches a space which the root reached before it."""
+    events, found = in_order(events), set()
+    for n, e in enumerate(events):
+        before = events[:n]
+        touched = {e["space_id"], e["target_space_id"]} if e["kind"] in TRUST else set()
+        if e["kind"] == "subtopic":
+            touched = {e["space_id"]} | members(before, e["topic_id"])
+        if e["kind"] == "space_created":
+            touched = {b["space_id"] for b in before if b["kind"] == "subtopic" and b["topic_id"] == e["topic_id"]}
+        edges = links(before, True) if touched else {}
+        found |= {(e["block_number"], e["log_index"], r) for r in roots if touched & shortest(edges, r).keys()}
+    return found
