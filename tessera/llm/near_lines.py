@@ -22,6 +22,8 @@ from tessera.llm.tokens import _INVERSE, _RATIO, PUNCTUATION, _byte_values, _pow
 SHINGLE = 8
 #: 12 bands of 4 hashes find a pair of 80 percent overlap with a chance of 99.8 percent, one of 90 percent always.
 BANDS, BAND_ROWS = 12, 4
+#: Text bytes handled at once; every byte takes some hundred bytes of working memory.
+SLICE_BYTES = 1 << 20
 #: Shorter lines (headings, "Yes.") are compared as a whole.
 LEAST_CHARACTERS = 20
 
@@ -106,17 +108,19 @@ def band_keys(shingles: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
 
 def _outlines(batches):
     """Add ``size``, the number of distinct shingles, and their ``outline``."""
-    for batch in batches:
-        lines = line_table(batch.column("content"))
-        values = distinct_values(lines.shingles[_runs(lines.first, lines.last)], np.repeat(lines.text, lines.last - lines.first))
-        size = np.bincount((values >> np.uint64(44)).astype(np.int64), minlength=len(batch))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), outlines(values, len(batch))], ["node", "content", "size", "outline"])
+    for whole in batches:
+        for start, end in slices(whole.column("content"), SLICE_BYTES):
+            batch = whole.slice(start, end - start)
+            lines = line_table(batch.column("content"))
+            values = distinct_values(lines.shingles[_runs(lines.first, lines.last)], np.repeat(lines.text, lines.last - lines.first))
+            size = np.bincount((values >> np.uint64(44)).astype(np.int64), minlength=len(batch))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(size), outlines(values, len(batch))], ["node", "content", "size", "outline"])
 
 
 def _bands(batches):
     for batch in batches:
         texts = batch.column("text")
-        for low, high in slices(texts):
+        for low, high in slices(texts, SLICE_BYTES):
             lines = line_table(texts.slice(low, high - low))
             own, at = np.unique(lines.hashes, return_index=True)
             if len(own):
@@ -145,7 +149,7 @@ def _shared(batches):
 def _places(batches):
     for batch in batches:
         texts = batch.column("text")
-        for low, high in slices(texts):
+        for low, high in slices(texts, SLICE_BYTES):
             text, number, lines, *_ = line_table(texts.slice(low, high - low), with_shingles=False, short=True)
             rows = batch.column("row").slice(low, high - low), batch.column("doc_id").slice(low, high - low)
             yield pa.RecordBatch.from_arrays([*[r.take(pa.array(text)) for r in rows], pa.array(number.astype(np.int32)), pa.array(lines)], ["row", "doc_id", "line", "node"])
@@ -155,7 +159,7 @@ def _contents(batches):
     """(node, content): each distinct line's text, once for each slice."""
     for batch in batches:
         texts = batch.column("text")
-        for low, high in slices(texts):
+        for low, high in slices(texts, SLICE_BYTES):
             part = texts.slice(low, high - low)
             text, number, lines, *_ = line_table(part, with_shingles=False)
             own, first = np.unique(lines, return_index=True)
