@@ -26,7 +26,7 @@ STYLE_TERMS = KINDS * KINDS + 2
 WORD_TERMS = 2048
 TERMS = STYLE_TERMS + WORD_TERMS
 #: Texts whose bags are held at once.
-BLOCK = 512
+BLOCK = 128
 
 
 class Model(NamedTuple):
