@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.linking import bound_batches
 from tessera.llm.tokens import PUNCTUATION, WHITESPACE, mix, slices, text_bytes, words
 
 #: Character kinds: small letter (any byte above ASCII counts as one), capital, digit, line end, other space, and each
@@ -113,6 +114,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", per_lab
     ``labels`` holds ``doc_id`` and the label column.  Null labels and ids take no part.  Without any labelled
     document the model gives every text the score 0.5.
     """
+    bound_batches(documents.sparkSession)
     known = labels.select("doc_id", F.col(label).cast("int").alias("_label")).where("doc_id is not null and _label in (0, 1)")
     order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("_label")]
     sample = known.where("_label = 0").orderBy(*order).limit(per_label).union(known.where("_label = 1").orderBy(*order).limit(per_label))

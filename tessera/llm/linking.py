@@ -10,18 +10,26 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 OUTLINE_BITS = 512
 #: Joins compare these columns, as plain longs are much quicker to read there than an array.
 OUTLINE = [f"outline_{k}" for k in range(OUTLINE_BITS // 64)]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand at most 4 MB of rows at once to Python, unless the session names a limit: texts can be long."""
+    if BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(BATCH_LIMIT, "4m")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared work folder and read back: cuts the lineage and survives lost executors."""
+    bound_batches(df.sparkSession)
     path = work_dir(df.sparkSession, "llm")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

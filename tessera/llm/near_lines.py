@@ -24,6 +24,8 @@ SHINGLE = 8
 BANDS, BAND_ROWS = 12, 4
 #: Text bytes handled at once; every byte takes some hundred bytes of working memory.
 SLICE_BYTES = 1 << 20
+#: The same for one side of a list of pairs: small arrays stay in the processor's cache.
+PAIR_BYTES = 1 << 16
 #: Shorter lines (headings, "Yes.") are compared as a whole.
 LEAST_CHARACTERS = 20
 
@@ -178,8 +180,10 @@ def _similar(batches, percent: int):
         return lines.shingles[_runs(lines.first, lines.last)], np.repeat(lines.text, lines.last - lines.first)
 
     for batch in batches:
-        similar = overlapping(*sets(batch.column("text_a")), *sets(batch.column("text_b")), len(batch), percent)
-        yield batch.select(["high", "low"]).filter(pa.array(similar))
+        for low, high in slices(batch.column("text_a"), PAIR_BYTES):
+            part = batch.slice(low, high - low)
+            similar = overlapping(*sets(part.column("text_a")), *sets(part.column("text_b")), len(part), percent)
+            yield part.select(["high", "low"]).filter(pa.array(similar))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
