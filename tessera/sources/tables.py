@@ -32,3 +32,10 @@ def once_per_position(df: DataFrame) -> DataFrame:
 def position_key() -> F.Column:
     """Orderable chain position of an event row."""
     return F.struct(F.col("block_number"), F.col("log_index"))
+
+
+def has_rows_at(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds data files or partitions, not only the marks of a finished write."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(where) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(where))
