@@ -113,8 +113,9 @@ def secret_report(documents: DataFrame) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"] != "guess")
     return found.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(span_digest(base), 256).alias("base_sha256"),
         span_digest(F.col("found")).alias("spans"),
+        count("guess").alias("n_guess"),
         "found",
     )
