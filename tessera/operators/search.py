@@ -11,20 +11,27 @@ ordered from rarest to most common, and two records can reach Jaccard
 similarity t only if they share a trigram within both of their first
 ``n - ceil(t * n) + 1`` trigrams.  Joining on those prefixes gives every
 candidate pair without emitting all pairs of a common trigram; candidates
-are then verified on their full trigram sets.
+are then verified on their full trigram sets.  Texts with equal trigrams are
+joined once, and a query that has its answers among close texts is not
+compared with remote ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.ranking import positional_rank, top_k
+from tessera.session import cut_lineage
 
 # The match test also applies a fixed similarity floor, so the effective threshold is max(floor, threshold).
 SIMILARITY_FLOOR = 0.3
 NAME_WEIGHT = 2.0
 DESCRIPTION_WEIGHT = 1.5
+#: Similarities at which the bulk search looks for close texts before it goes on to the threshold.
+CLOSE = (0.75, 0.5)
 WORD = "[\\p{L}\\p{N}]+"
 
 
@@ -76,13 +83,15 @@ def _prefixed(records: DataFrame, key: str, order: DataFrame, threshold: float)
     return ex.where(F.col("pos") <= prefix).select(key, "n", "g")
 
 
-def search_entities_bulk(labels: DataFrame, queries: DataFrame, k: int = 5, threshold: float = 0.3) -> DataFrame:
-    """Top ``k`` entities per query (score desc, id) for a table of queries (column ``query``)."""
-    threshold = max(threshold, SIMILARITY_FLOOR)
-    texts = label_texts(labels).withColumn("tid", F.concat_ws(":", F.col("id"), F.col("weight").cast("string")))
-    texts = texts.where(F.size("grams") > 0)
-    qs = queries.select("query").distinct().select("query", trigrams(F.col("query")).alias("grams")).where(F.size("grams") > 0)
+def distinct_texts(labels: DataFrame, k: int) -> DataFrame:
+    """(grams, weight, ids): each set of trigrams once for each weight, with the ``k`` smallest ids that bear it."""
+    texts = label_texts(labels).where(F.size("grams") > 0).withColumn("grams", F.array_sort("grams")).distinct()
+    first = top_k(texts, ["grams", "weight"], [F.asc("id")], k, ["id"])
+    return first.groupBy("grams", "weight").agg(F.collect_list("id").alias("ids"))
 
+
+def _similar(texts: DataFrame, qs: DataFrame, threshold: float) -> DataFrame:
+    """(query, ids, score) of every query and text whose similarity reaches ``threshold``."""
     freq = texts.select(F.explode("grams").alias("g")).unionByName(qs.select(F.explode("grams").alias("g"))).groupBy("g").agg(
         F.count(F.lit(1)).alias("freq")
     )
@@ -93,9 +102,31 @@ def search_entities_bulk(labels: DataFrame, queries: DataFrame, k: int = 5, thre
     ).select("query", "tid").distinct()
     scored = cand.join(qs.withColumnRenamed("grams", "qg"), "query").join(texts, "tid")
     sim = similarity(F.col("qg"), F.col("grams"))
-    hits = scored.where(sim >= F.lit(threshold).cast("float")).select("query", "id", (sim.cast("double") * F.col("weight")).alias("score"))
-    best = hits.groupBy("query", "id").agg(F.max("score").alias("score"))
-    return top_k(best, ["query"], [F.desc("score"), F.asc("id")], k, ["id"]).withColumn("rank", F.col("rank").cast("int"))
+    return scored.where(sim >= F.lit(threshold).cast("float")).select("query", "ids", (sim.cast("double") * F.col("weight")).alias("score"))
+
+
+def search_entities_bulk(labels: DataFrame, queries: DataFrame, k: int = 5, threshold: float = 0.3) -> DataFrame:
+    """Top ``k`` entities per query (score desc, id) for a table of queries (column ``query``).
+
+    Texts with the same trigrams and weight score alike, so they are compared once, for the ``k`` smallest ids that bear
+    them.  Close texts are looked for first.  A query that finds ``k`` entities scoring more than any text below that
+    similarity could is answered; only the others go on to ``threshold``.
+    """
+    threshold = max(threshold, SIMILARITY_FLOOR)
+    texts = cut_lineage(distinct_texts(labels, k).withColumn("tid", F.monotonically_increasing_id()))
+    qs = cut_lineage(queries.select("query").distinct().select("query", trigrams(F.col("query")).alias("grams")).where(F.size("grams") > 0))
+
+    answers = []
+    for level in [t for t in CLOSE if t > threshold] + [threshold]:
+        hits = _similar(texts, qs, level).select("query", F.explode("ids").alias("id"), "score")
+        best = hits.groupBy("query", "id").agg(F.max("score").alias("score"))
+        found = top_k(best, ["query"], [F.desc("score"), F.asc("id")], k, ["id"])
+        if level > threshold:
+            found = cut_lineage(found)
+            answered = found.where((F.col("rank") == k) & (F.col("score") >= max(NAME_WEIGHT, DESCRIPTION_WEIGHT) * level)).select("query")
+            found, qs = found.join(answered, "query", "left_semi"), qs.join(answered, "query", "left_anti")
+        answers.append(found)
+    return reduce(DataFrame.unionByName, answers).withColumn("rank", F.col("rank").cast("int"))
 
 
 def name_words(labels: DataFrame) -> DataFrame:

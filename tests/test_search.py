@@ -66,3 +66,15 @@ def test_bulk_matches_brute_force(spark, medium):
     assert set(got) == set(expected)
     for key, (sc, pos) in expected.items():
         assert abs(got[key][0] - sc) < 1e-9 and got[key][1] == pos, key
+
+
+def test_bulk_search_compares_equal_names_once(spark):
+    # 3,000 entities share a name; one bears it as its description too, and one bears a closer name.
+    labels = spark.range(3000).select(F.format_string("e%04d", "id").alias("id"), F.lit("river bank").alias("name"),
+                                      F.when(F.col("id") == 2999, "river").alias("description"))
+    labels = labels.unionByName(spark.createDataFrame([("x1", "rivers", None), ("x2", None, "bank river")], "id string, name string, description string"))
+    queries = spark.createDataFrame([("river",), ("bank",), ("none",)], "query string")
+    got = [(r.query, r.id, r["rank"]) for r in SE.search_entities_bulk(labels, queries).orderBy("query", "rank").collect()]
+    names = [f"e{i:04d}" for i in range(5)]
+    assert got == [("bank", i, n) for n, i in enumerate(names, 1)] + [("river", i, n) for n, i in enumerate(["e2999", "x1", *names[:3]], 1)]
+    assert SE.distinct_texts(labels, 5).count() == 4
