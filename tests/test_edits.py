@@ -298,3 +298,10 @@ def test_bad_ids(spark):
     assert [r.property_id for r in g.value_ops.collect()] == [text("p")]
     rels = {r.id: r for r in g.relations.collect()}
     assert rels[text("r2")].from_space_id is None
+
+
+def test_values_are_checked_once(spark):
+    typed = graph(spark, [edit(1, 0, SPACE, [declare("p1", 1), set_values("e1", ("p1", "7"))])]).typed_values
+    accepted = typed.where("reject_reason is null").select("number", "boolean", "time_ts", "point_x")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("UnknownProperty") == 1
+    assert [r.number for r in accepted.collect()] == [7.0]
