@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import distinct_values, free_prefix, link, outlines, overlapping, spread_outline, stored
+from tessera.llm.linking import distinct_values, free_prefix, link, outlines, overlapping, shared_keys, spread_outline, stored
 from tessera.llm.near_documents import row_key
 from tessera.llm.tokens import _INVERSE, _RATIO, PUNCTUATION, _byte_values, _powers, mix, slices, text_bytes
 
@@ -130,24 +130,6 @@ def _bands(batches):
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(own, BANDS))], ["key", "node"])
 
 
-def _shared(batches):
-    """From rows sorted by (key, node), the distinct ones whose key has two or more nodes."""
-    key, node, open_ = np.zeros(0, np.int64), np.zeros(0, np.int64), False
-    for batch in batches:
-        keys = np.concatenate([key, batch.column("key").to_numpy()])
-        nodes = np.concatenate([node, batch.column("node").to_numpy()])
-        same = keys[1:] == keys[:-1]
-        new = np.append(True, ~same | (nodes[1:] != nodes[:-1])) if len(keys) else np.zeros(0, bool)
-        keys, nodes = keys[new], nodes[new]
-        same = keys[1:] == keys[:-1]
-        found = np.append(same, False) | np.append(False, same) if len(keys) else np.zeros(0, bool)
-        last = bool(found[-1:].any()) or (open_ and len(keys) == 1)
-        if open_ and len(keys):  # the row carried over was already returned
-            found[0] = False
-        yield pa.RecordBatch.from_arrays([pa.array(keys[found]), pa.array(nodes[found])], ["key", "node"])
-        key, node, open_ = keys[-1:], nodes[-1:], last
-
-
 def _places(batches):
     for batch in batches:
         texts = batch.column("text")
@@ -195,7 +177,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     keyed = documents.select(row_key().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     bands = keyed.select("text").mapInArrow(_bands, "key long, node long")
-    shared = stored(bands.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared, "key long, node long"))
+    shared = stored(bands.repartition("key").sortWithinPartitions("key", "node").mapInArrow(shared_keys, "key long, node long"))
     wanted = shared.select("node").distinct()
     contents = keyed.select("text").mapInArrow(_contents, "node long, content string").join(wanted, "node", "left_semi")
     contents = contents.groupBy("node").agg(F.first("content").alias("content"))

@@ -7,6 +7,9 @@ hashes have to tell them apart.  Spark brings equal anchors together, where each
 that has it, by document and position.  As long as a document's windows and their sources run on
 side by side, the path does not branch and is compacted into one passage with the coordinates of its source.
 
+Most windows occur in one document only.  So the anchors travel first, without their windows, and only runs whose anchor
+another document has as well follow with a hash of each window.
+
 Tasks settle repeats among their own documents first, so even a passage that every document holds arrives only once from
 each slice of the input.
 """
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.linking import free_prefix
+from tessera.llm.linking import free_prefix, shared_keys
 from tessera.llm.tokens import _RATIO, grams, mix, slices, whole_runs, words
 
 WINDOW, ANCHOR = 13, 4
@@ -123,12 +126,64 @@ def _batch(runs: Runs, pieces: Pieces) -> pa.RecordBatch:
     )
 
 
+def _short(key: np.ndarray) -> np.ndarray:
+    """The first 40 bits of anchors: enough to leave most runs out, as two anchors taken for one only let more runs pass."""
+    return (key.astype(np.uint64) >> np.uint64(24)).astype(np.int64)
+
+
+def _anchors(batches):
+    """(key, node, known): each slice's anchors with the first and the last document that has them.
+
+    An anchor that several documents of the slice have is known to be shared: it comes once more for each of them, as
+    ``known``, under a key of its own.
+    """
+    for batch in batches:
+        texts, doc = batch.column("text"), batch.column("doc").to_numpy(zero_copy_only=False)
+        for low, high in slices(texts):
+            runs = read_runs(doc[low:high], np.zeros(high - low, np.int32), texts.slice(low, high - low))
+            key, node = _short(runs.key), runs.doc
+            order = np.lexsort((node, key))
+            key, node = key[order], node[order]
+            new = np.ones(len(key), dtype=bool)
+            new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
+            key, node = key[new], node[new]
+            same = key[1:] == key[:-1]
+            before, after = np.append(False, same)[: len(key)], np.append(same, False)[: len(key)]
+            ends, several = ~before | ~after, before | after
+            spread = mix(key[several].astype(np.uint64) + node[several].astype(np.uint64) * np.uint64(_RATIO)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([key[ends], spread])), pa.array(np.concatenate([node[ends], node[several]])),
+                    pa.concat_arrays([pa.nulls(int(ends.sum()), pa.int64()), pa.array(key[several])]),
+                ],
+                ["key", "node", "known"],
+            )
+
+
+def _shared_anchors(batches):
+    """(key, node) for the anchors of each document that another one has too, from rows sorted by key and node."""
+    known = []
+
+    def open_rows():
+        for batch in batches:
+            sure = batch.column("known").is_valid()
+            rows = batch.filter(sure)
+            known.append(pa.RecordBatch.from_arrays([rows.column("known"), rows.column("node")], ["key", "node"]))
+            yield batch.filter(batch.column("known").is_null())
+
+    for found in shared_keys(open_rows()):
+        yield known.pop()
+        yield found
+
+
 def _read(batches):
     for batch in batches:
-        texts = batch.column("text")
+        batch = batch.filter(batch.column("shared").is_valid())
+        texts, shared = batch.column("text"), batch.column("shared")
         doc, tag = batch.column("doc").to_numpy(zero_copy_only=False), batch.column("tag").to_numpy(zero_copy_only=False)
         for low, high in slices(texts):
             runs = read_runs(doc[low:high], tag[low:high], texts.slice(low, high - low))
+            runs = runs.take(np.flatnonzero(np.isin(_short(runs.key), shared.slice(low, high - low).flatten().to_numpy())))
             runs = runs.take(np.lexsort((runs.at, runs.doc, runs.key)))
             pieces, _, pending = settle(runs)
             yield _batch(runs.take(np.flatnonzero(pending)), pieces)
@@ -168,10 +223,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     come from different sources.  Rows without an id are neither searched nor used as sources.  ``tag`` is the hash of
     the row's text, for rows that share an id.
     """
-    rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.hash("text").alias("tag"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = rows.mapInArrow(_read, f"{RUN_FIELDS}, length int, source long, source_at int")
+    doc, text = F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text")
+    anchors = documents.where("doc_id is not null").select(doc, text).mapInArrow(_anchors, "key long, node long, known long")
+    shared = anchors.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared_anchors, "key long, node long")
+    shared = shared.groupBy("node").agg(F.collect_list("key").alias("shared"))
+    # Documents are shuffled by id alone, here and where the passages are cut out, so that Spark can use one shuffle for both.
+    rows = documents.select("doc_id", "text").join(shared, F.col("doc_id") == F.col("node"), "left")
+    runs = rows.select(doc, F.hash("text").alias("tag"), text, "shared").mapInArrow(_read, f"{RUN_FIELDS}, length int, source long, source_at int")
     pieces = runs.repartition("key").sortWithinPartitions("key", "doc", "at").mapInArrow(_settle_sorted, PIECE_FIELDS)
-    pieces = pieces.repartition("doc", "tag")  # serves every step from here to the join with the documents
+    pieces = pieces.repartition("doc")  # serves every step from here to the join with the documents
     # Pieces of one path were cut where the anchor changes: join those that run on in document and source alike.
     path = Window.partitionBy("doc", "tag", "source", F.col("at") - F.col("source_at")).orderBy("at")
     end = F.max(F.col("at") + F.col("length")).over(path.rowsBetween(Window.unboundedPreceding, -1))
@@ -188,10 +248,10 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     Adds ``kept_text`` (the kept words, joined by single spaces), ``n_words`` and ``n_removed``; input columns of these
     names are replaced.  Null and empty texts keep nothing and lose nothing.
     """
-    spans = repeated_passages(documents).groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_passages(documents).groupBy("doc_id").agg(F.collect_set(F.struct("tag", "start", "end")).alias("spans"))
     own = free_prefix(documents, "_cut")
-    doc, tag, found_spans = f"{own}_doc", f"{own}_tag", f"{own}_spans"
-    spans = spans.toDF(doc, tag, found_spans)
+    doc, found_spans = f"{own}_doc", f"{own}_spans"
+    spans = spans.toDF(doc, found_spans)
 
     @F.arrow_udf("struct<kept string, n_words bigint, n_removed bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -208,5 +268,6 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
             n_removed.append(n_words[-1] - len(own))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], ["kept", "n_words", "n_removed"])
 
-    joined = documents.join(spans, (F.col("doc_id") == F.col(doc)) & (F.hash("text") == F.col(tag)), "left").withColumn(own, cut("text", found_spans))
-    return joined.withColumns({"kept_text": F.col(f"{own}.kept"), "n_words": F.col(f"{own}.n_words"), "n_removed": F.col(f"{own}.n_removed")}).drop(doc, tag, found_spans, own)
+    joined = documents.join(spans, F.col("doc_id") == F.col(doc), "left")
+    joined = joined.withColumn(own, cut("text", F.filter(found_spans, lambda span: span["tag"] == F.hash("text"))))
+    return joined.withColumns({"kept_text": F.col(f"{own}.kept"), "n_words": F.col(f"{own}.n_words"), "n_removed": F.col(f"{own}.n_removed")}).drop(doc, found_spans, own)
