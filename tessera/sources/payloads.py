@@ -120,6 +120,8 @@ def read_op_files(spark: SparkSession, path: str) -> DataFrame:
     updates) and the relation fields.
     """
     files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), F.col("value"))
+    # Spark deals some 30 small files to a task; with many files, scheduling and a written result's many parts would take longer than reading.
+    files = files.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
     ops = files.select("file", F.posexplode(F.from_json("value", T.ArrayType(OP_JSON))).alias("op_index", "op"))
     return ops.select(
         "file", "op_index", F.col("op.type").alias("type"),
