@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.linking import distinct_values, free_prefix, link, outlines, overlapping, shared_keys, spread_outline, stored
 from tessera.llm.near_documents import row_key
-from tessera.llm.tokens import _INVERSE, _RATIO, PUNCTUATION, _byte_values, _powers, mix, slices, text_bytes
+from tessera.llm.spans import _powers
+from tessera.llm.tokens import _INVERSE, _RATIO, PUNCTUATION, _byte_values, mix, slices, text_bytes
 
 SHINGLE = 8
 #: 12 bands of 4 hashes find a pair of 80 percent overlap with a chance of 99.8 percent, one of 90 percent always.
@@ -61,18 +62,21 @@ def line_table(texts: pa.Array, with_shingles: bool = True, short: bool = False)
     end = np.append(begin[1:], len(data))
     end = end - (data[end - 1] == 10) if len(data) else end
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values(True)[data] * _powers(_RATIO, len(data)), out=total[1:])
+    weighted = _byte_values(True)[data]
+    weighted *= _powers(_RATIO, len(data))
+    np.cumsum(weighted, out=total[1:])
     inverse = _powers(_INVERSE, len(data) + 1)
-    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    low, high = np.searchsorted(characters, begin), np.searchsorted(characters, end)
+    plain = not len(data) or data.max() < 128  # one byte a character: places need no translation
+    characters = slice(None) if plain else np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    low, high = (begin, end) if plain else (np.searchsorted(characters, begin), np.searchsorted(characters, end))
     number = np.arange(len(begin)) - np.searchsorted(owner, owner)
     some = high - low >= LEAST_CHARACTERS
     if short:
-        wordy = np.append(0, np.cumsum(_wordy()[data]))
-        some |= wordy[end] > wordy[begin]
+        some |= np.logical_or.reduceat(_wordy()[data], begin) if len(begin) else False
     shingles = np.zeros(0, np.uint64)
     if with_shingles:
-        shingles = mix((total[characters[SHINGLE:]] - total[characters[:-SHINGLE]]) * inverse[characters[:-SHINGLE]])
+        total_at, inverse_at = total[characters], inverse[characters]
+        shingles = mix((total_at[SHINGLE:] - total_at[:-SHINGLE]) * inverse_at[:-SHINGLE])
     lines = mix((total[end[some]] - total[begin[some]]) * inverse[begin[some]]).astype(np.int64)
     return Lines(owner[some], number[some], lines, shingles, low[some], high[some] - SHINGLE + 1)
 
