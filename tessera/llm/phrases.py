@@ -30,7 +30,8 @@ LONGEST = 3
 SHARDS = 2
 #: Cells of the table that tells which phrases of one length are frequent: a byte each, whatever the input's size.
 CELLS = 1 << 24
-SLICE_BYTES = 1 << 20
+#: Text bytes handled at once; every byte takes some hundred bytes of working memory.
+SLICE_BYTES = 1 << 18
 #: Places of a task's memory of the phrases that it has named already.
 REMEMBERED = 1 << 20
 
@@ -119,6 +120,7 @@ def _count(documents: DataFrame, scan: int, shards: int, reached: list[Reached])
 
     ``since`` is the first scan that counts the phrase.  Size 0 counts all words of a language.
     """
+    parts = reached[: LONGEST - 1]  # tasks need no table of the longest phrases
 
     def run(batches):
         for langs, texts in _batches(batches):
@@ -127,7 +129,7 @@ def _count(documents: DataFrame, scan: int, shards: int, reached: list[Reached])
                 yield _tally(0, 1, found.lang[found.owner])
                 yield _tally(1, 1, found.keys[0])
             for size in range(2, LONGEST + 1):
-                keys, known = found.keys[size - 1], reached[size - 2].since(found.keys[size - 2])
+                keys, known = found.keys[size - 1], parts[size - 2].since(found.keys[size - 2])
                 first, second = known[: len(keys)], known[1:]
                 since = np.where((first == 0) | (second == 0), 0, np.maximum(first, second) + 1)
                 since[~found.whole[size - 1]] = 0

@@ -6,8 +6,6 @@ span's bytes alone, so equal spans have equal hashes on every executor and in ev
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -18,16 +16,23 @@ _INVERSE = pow(_RATIO, -1, 1 << 64)
 _USUAL_BYTES = (2 << 20) + 1
 
 
-@lru_cache(maxsize=2)
+#: For each base, the longest run of powers that a batch has needed so far.
+_kept: dict[int, np.ndarray] = {}
+
+
 def _all_powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, dtype=np.uint64)
     steps[0] = 1
-    return np.multiply.accumulate(steps)
+    return np.multiply.accumulate(steps, out=steps)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64; those of the usual batch size are kept for the next batch."""
-    return _all_powers(base, _USUAL_BYTES)[:n] if n <= _USUAL_BYTES else _all_powers.__wrapped__(base, n)
+    if n > _USUAL_BYTES:
+        return _all_powers(base, n)
+    if base not in _kept or len(_kept[base]) < n:
+        _kept[base] = _all_powers(base, min(1 << n.bit_length(), _USUAL_BYTES))
+    return _kept[base][:n]
 
 
 class TextSpans:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -91,3 +92,16 @@ def test_search_matches_brute_force(spark):
     got = {tuple(r) for r in lexical.search(table, asked, k=7).collect()}
     assert got == best_matches(rows, items, 7)
     assert lexical.search(table.limit(0), asked).count() == lexical.search(table, asked.where(F.lit(False))).count() == 0
+
+
+def test_phrases_take_little_memory_however_long_the_batch_is():
+    texts = pa.array(["one two three, four five six; " * 40] * 4000)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), texts], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        words = sum(len(phrases.Phrases(*part).line()[1]) - 1 for part in phrases._batches([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 6 * 40 * 4000
+    assert peak < 32 << 20
